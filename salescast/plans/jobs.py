@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators import backtest, calendar_features, history, series, weekly
+from salescast.operators import backtest, calendar_features, encoding, history, series, weekly
 from salescast.session import run_dir
 from salescast.sources import tables
 
@@ -204,3 +204,67 @@ def holiday_indicator_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_week_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_features.holiday_week_flags(
         tables.demand_series(spark, data_dir), tables.holidays(spark, data_dir))
+
+
+# ---------------------------------------------------------------- encoding and scaling
+
+def materialized_modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling rows written once as a Parquet table below the shared
+    folder and read back, so the fits that follow share one computed input
+    and a short lineage."""
+    path = os.path.join(run_dir(spark, "modelling_rows"), "rows")
+    modelling_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.category_vocabulary(modelling_rows(spark, data_dir))
+
+
+def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.label_codes(build_weekly_panel(spark, data_dir))
+
+
+def region_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+    rollup = sku_weekly_rollup(spark, data_dir).select("sku", "date", "region").cache()
+    levels = encoding.collect_levels(rollup, "region")
+    return encoding.dummies_long(rollup, "region", ["sku", "date"], levels)
+
+
+def numeric_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.numeric_correlation_matrix(materialized_modelling_rows(spark, data_dir))
+
+
+def correlated_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = materialized_modelling_rows(spark, data_dir)
+    return encoding.correlated_feature_pruning(rows, encoding.category_vocabulary(rows))
+
+
+def standard_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = materialized_modelling_rows(spark, data_dir)
+    vocab = encoding.category_vocabulary(rows).cache()
+    pruning = encoding.correlated_feature_pruning(rows, vocab)
+    kept = [r.feature for r in pruning.where("kept").orderBy("position").collect()]
+    return encoding.standard_scale_stats(rows, kept, encoding.feature_expressions(vocab))
+
+
+def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = materialized_modelling_rows(spark, data_dir).select("sku", "date")
+    return encoding.random_holdout_split(rows, ["sku", "date"])
+
+
+def feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the encoder, pruning and scaler on the modelling rows, writes the
+    state as a table below the shared folder and returns it reloaded."""
+    rows = materialized_modelling_rows(spark, data_dir)
+    path = os.path.join(run_dir(spark, "feature_state"), "state")
+    encoding.fit_feature_state(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def processed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed feature table: kept features scaled, then the target;
+    keys kept in front so each row stays identifiable."""
+    rows = materialized_modelling_rows(spark, data_dir)
+    state = encoding.fit_feature_state(rows)
+    return encoding.transform_features(rows, state, keys=["sku", "date"])
