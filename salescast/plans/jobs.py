@@ -9,9 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators import backtest, calendar_features, encoding, history, series, weekly
+from salescast.operators import backtest, calendar_features, encoding, history, regression, series, weekly
 from salescast.session import run_dir
-from salescast.sources import tables
+from salescast.sources import feed_csv, tables
 
 
 # ---------------------------------------------------------------- weekly panel
@@ -268,3 +268,94 @@ def processed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialized_modelling_rows(spark, data_dir)
     state = encoding.fit_feature_state(rows)
     return encoding.transform_features(rows, state, keys=["sku", "date"])
+
+
+# ---------------------------------------------------------------- regression
+
+def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    rows = materialized_modelling_rows(spark, data_dir)
+    split = encoding.random_holdout_split(rows.select("sku", "date"), ["sku", "date"])
+    marked = rows.join(split, ["sku", "date"])
+    return marked.where(F.col("split") == "train"), marked.where(F.col("split") == "test")
+
+
+def _demand_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    train, test = _split_rows(spark, data_dir)
+    model = regression.fit(train, name)
+    path = os.path.join(run_dir(spark, "models"), name)
+    regression.save(model, path)
+    return regression.predict(regression.load(path), test, ["sku", "date"])
+
+
+def linear_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares test predictions on the seeded holdout."""
+    return _demand_model(spark, data_dir, "lin_reg")
+
+
+def forest_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest test predictions on the seeded holdout."""
+    return _demand_model(spark, data_dir, "rf_reg")
+
+
+def boosted_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees test predictions on the seeded holdout."""
+    return _demand_model(spark, data_dir, "xgb_reg")
+
+
+def regression_model_training(spark: SparkSession, data_dir: str,
+                              names: list[str] | None = None) -> DataFrame:
+    """Writes the feature table, reads it back, trains every named model on
+    one split, saves each model under its name and reports R2, RMSE and
+    MAPE per model. Unknown names are rejected before any fit."""
+    names = names or list(regression.MODEL_NAMES)
+    regression.check_names(names)
+    train, test = _split_rows(spark, data_dir)
+    train = train.persist()
+    test = test.persist()
+    n_train, n_test = train.count(), test.count()
+    models_dir = run_dir(spark, "models")
+    results = []
+    for name in names:
+        model = regression.fit(train, name)
+        regression.save(model, os.path.join(models_dir, name))
+        preds = regression.predict(model, test, ["sku", "date"])
+        results.append(regression.score(preds).select(
+            F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("n_train"),
+            F.lit(n_test).cast("bigint").alias("n_test"), "r2", "rmse", "mape"))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    path = os.path.join(models_dir, "_leaderboard")
+    out.write.mode("overwrite").parquet(path)
+    train.unpersist()
+    test.unpersist()
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- extract files
+
+def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = tables.table_path(data_dir, "sales_feed_lines")
+    if not os.path.exists(path) and not path.startswith(("s3", "gs:", "abfs", "hdfs")):
+        raise feed_csv.FeedInputMissing(f"no extract input at {path}")
+    return tables.feed_lines(spark, data_dir)
+
+
+def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses the extract files into typed daily rows (bad or missing dates
+    dropped), writes them as a table below the shared folder and returns the
+    written table."""
+    rows = feed_csv.parse_feed(_feed_lines(spark, data_dir))
+    path = os.path.join(run_dir(spark, "feed_ingest"), "daily")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_csv.validation_report(_feed_lines(spark, data_dir))
+
+
+def strict_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series-path read of the extract files; a malformed date fails the job
+    when the result is evaluated."""
+    return feed_csv.parse_feed_strict(_feed_lines(spark, data_dir))
