@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salescast.operators import backtest, calendar_features, encoding, history, regression, series, weekly
 from salescast.session import run_dir
+from salescast.streaming import incremental
 from salescast.sources import feed_csv, tables
 
 
@@ -359,3 +360,19 @@ def strict_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series-path read of the extract files; a malformed date fails the job
     when the result is evaluated."""
     return feed_csv.parse_feed_strict(_feed_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+def weekly_panel_upsert(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFrame:
+    """Refreshes a stored weekly SKU table from the daily loads in load-day
+    order, merging each step's loads by (sku, week), and returns the stored
+    table after the last load. ``steps`` groups consecutive load days so a
+    long backlog is caught up in a few merges."""
+    daily = tables.daily_sales(spark, data_dir)
+    store = run_dir(spark, "weekly_upsert")
+    days = incremental.load_days(daily)
+    per_step = max(1, -(-len(days) // max(1, steps)))
+    for i in range(0, len(days), per_step):
+        incremental.apply_loads(spark, daily, store, days[i:i + per_step])
+    return incremental.read_store(spark, store)
