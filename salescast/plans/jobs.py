@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators import backtest, calendar_features, encoding, history, regression, series, weekly
+from salescast.operators import additive, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
 from salescast.session import run_dir
 from salescast.streaming import incremental
 from salescast.sources import feed_csv, tables
@@ -376,3 +376,45 @@ def weekly_panel_upsert(spark: SparkSession, data_dir: str, steps: int = 8) -> D
     for i in range(0, len(days), per_step):
         incremental.apply_loads(spark, daily, store, days[i:i + per_step])
     return incremental.read_store(spark, store)
+
+
+# ---------------------------------------------------------------- recurrent network
+
+def _lstm_run(spark: SparkSession, s: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Runs the grouped backtest once, writes predictions and weights as a
+    table below the shared folder and returns the prediction rows."""
+    path = os.path.join(run_dir(spark, name), "results")
+    recurrent.backtest(s, key).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def lstm_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    res = _lstm_run(spark, tables.demand_series(spark, data_dir), ["series_id"], "lstm_backtest")
+    return res.where(F.col("weights").isNull()).select("series_id", "ds", "y", "yhat")
+
+
+def global_lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    dense = backtest.global_dense_checked(global_weekly_series_dense(spark, data_dir))
+    res = _lstm_run(spark, dense.withColumn("_one", F.lit(1)), ["_one"], "global_lstm")
+    return res.where(F.col("weights").isNull()).select("ds", "y", "yhat")
+
+
+# ---------------------------------------------------------------- additive forecast
+
+def additive_series_forecast(spark: SparkSession, data_dir: str, n_future: int = 50) -> DataFrame:
+    """Trend, seasonality and holiday forecast per series on its training
+    dates and the next ``n_future`` weeks."""
+    s = tables.demand_series(spark, data_dir)
+    frame = calendar_features.forecast_date_frame(s, n_future=n_future)
+    effects = additive.collect_effects(calendar_features.holiday_effect_days(tables.holidays(spark, data_dir)))
+    return additive.forecast(s, frame, effects, n_future=n_future)
+
+
+def additive_forecast_accuracy(spark: SparkSession, data_dir: str, n_future: int = 50) -> DataFrame:
+    """Accuracy of the additive forecast on each series' held-out weeks:
+    forecasts and actuals paired by date (not by position), then R2, MSE,
+    RMSE, MAE and MAPE per series."""
+    fc = additive_series_forecast(spark, data_dir, n_future)
+    held = series.holdout_last(tables.demand_series(spark, data_dir), n_test=n_future).where(F.col("split") == "test")
+    paired = fc.join(held.select("series_id", "ds", "y"), ["series_id", "ds"])
+    return backtest.series_metrics(paired, ["series_id"])
