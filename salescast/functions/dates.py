@@ -46,8 +46,16 @@ ISO_DAY_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\
 def parse_day(text: Column | str) -> Column:
     """Lenient day parser: the date, or null when the text is not a real
     calendar day in the accepted form (``2024-02-30`` and ``05/03/2024``
-    give null)."""
+    give null).
+
+    Zero-padded ``yyyy-MM-dd`` text, the common case, takes a direct parse;
+    only other shapes go through the pattern."""
     t = F.col(text) if isinstance(text, str) else text
+    padded = (F.length(t) == 10) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
+    return F.when(padded, F.try_to_date(t, "yyyy-MM-dd")).otherwise(_parse_day_pattern(t))
+
+
+def _parse_day_pattern(t: Column) -> Column:
     y = F.regexp_extract(t, ISO_DAY_PATTERN, 1)
     m = F.regexp_extract(t, ISO_DAY_PATTERN, 2)
     d = F.regexp_extract(t, ISO_DAY_PATTERN, 3)

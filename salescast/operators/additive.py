@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescast.session import spread_groups
+
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
@@ -182,4 +184,4 @@ def forecast(series: DataFrame, frame: DataFrame, effects: dict[tuple[str, int],
             res.insert(0, k, pdf[k].iloc[0])
         return res
 
-    return rows.groupBy(*key).applyInPandas(one, schema)
+    return spread_groups(rows, key).groupBy(*key).applyInPandas(one, schema)

@@ -66,9 +66,12 @@ def sku_weekly_rollup(daily: DataFrame, date_col: str = "date", strict: bool = F
 
     NaN counts as missing; every row counts, repeated rows included.
     """
+    parser = strict_day if strict else parse_day
+    # rows whose date does not parse fall into a null week, dropped after
+    # the aggregation, so the parse runs once per row
     rows = (
         daily.where(F.col(date_col).isNotNull() & F.col("sku").isNotNull())
-        .transform(lambda d: with_sale_day(d, date_col, strict))
+        .withColumn("sale_day", parser(F.col(date_col)))
         .withColumn("week", week_ending(F.col("sale_day")))
     )
     aggs = [F.avg(nan_to_null("units_sold")).alias("avg_weekly_sales")]
@@ -78,6 +81,7 @@ def sku_weekly_rollup(daily: DataFrame, date_col: str = "date", strict: bool = F
     aggs += [most_frequent(c).alias(c) for c in MODE_ATTRIBUTES]
     return (
         rows.groupBy("sku", "week").agg(*aggs)
+        .where(F.col("week").isNotNull())
         .withColumnRenamed("week", "date")
         .select(*PANEL_COLUMNS)
     )
@@ -96,10 +100,10 @@ def hierarchy_weekly_averages(daily: DataFrame, date_col: str = "date",
     units = nan_to_null("units_sold")
     fine = (
         daily.where(F.col(date_col).isNotNull())
-        .transform(lambda d: with_sale_day(d, date_col))
-        .withColumn("date", week_ending(F.col("sale_day")))
+        .withColumn("date", week_ending(parse_day(F.col(date_col))))
         .groupBy(*levels, "date")
         .agg(F.sum(units).alias("s"), F.count(units).alias("c"))
+        .where(F.col("date").isNotNull())
     )
     fanned = fine.select(
         "date", "s", "c",

@@ -48,4 +48,48 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.ansi.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # one BLAS thread per Python worker: the grouped NumPy steps already
+        # run one worker per core
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        "spark.executorEnv.OMP_NUM_THREADS": "1",
+        "spark.executorEnv.MKL_NUM_THREADS": "1",
     }
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers by adding a zip of
+    it to the application once (``addPyFile``), for grouped steps that run
+    library code on executors whose path does not hold it."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="salescast-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "salescast"), "zip", os.path.dirname(pkg_dir), "salescast")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def spread_groups(df, key: list[str], partitions: int | None = None):
+    """Hash-partitions ``df`` by the group key into an explicit number of
+    partitions before a grouped Python step.
+
+    Series groups are small in bytes but slow to process, so adaptive
+    execution, which coalesces shuffle partitions by size, would pack them
+    into a few tasks. A repartition with an explicit count is kept as is,
+    and the grouped step reuses its partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    n = partitions or max(2, spark.sparkContext.defaultParallelism * 2)
+    # an exchange identical to the one before it (same key, same count as
+    # the shuffle setting) is dropped as redundant, and that earlier one may
+    # have been coalesced; a distinct count keeps this one
+    if n == int(spark.conf.get("spark.sql.shuffle.partitions")):
+        n += 1
+    return df.repartition(n, *key)
