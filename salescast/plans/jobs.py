@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators import additive, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
+from salescast.operators import additive, arima, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
 from salescast.session import run_dir
 from salescast.streaming import incremental
 from salescast.sources import feed_csv, tables
@@ -418,3 +418,44 @@ def additive_forecast_accuracy(spark: SparkSession, data_dir: str, n_future: int
     held = series.holdout_last(tables.demand_series(spark, data_dir), n_test=n_future).where(F.col("split") == "test")
     paired = fc.join(held.select("series_id", "ds", "y"), ["series_id", "ds"])
     return backtest.series_metrics(paired, ["series_id"])
+
+
+# ---------------------------------------------------------------- ARIMA order search
+
+MAX_GRID = 1000
+
+
+def _orders(spark: SparkSession, data_dir: str) -> list[tuple[int, int, int]]:
+    """The (p, d, q) grid from the order table, in (p, d, q) order; a
+    parameter table, checked to stay small before it reaches the driver."""
+    rows = tables.order_grid(spark, data_dir).distinct().orderBy("p", "d", "q").limit(MAX_GRID + 1).collect()
+    if len(rows) > MAX_GRID:
+        raise ValueError(f"order grid has more than {MAX_GRID} rows")
+    return [(r.p, r.d, r.q) for r in rows]
+
+
+def arima_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward MSE of every grid order for every category, segment and
+    brand series."""
+    nodes = hierarchy_node_series(spark, data_dir).select("level", "member", "ds", "y")
+    path = os.path.join(run_dir(spark, "arima_grid"), "scores")
+    arima.grid_scores(nodes, _orders(spark, data_dir), ["level", "member"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best ARIMA order per category, segment and brand series by lowest
+    walk-forward MSE (ties to the first order in (p, d, q) order)."""
+    return arima.best_order(arima_grid_scores(spark, data_dir), ["level", "member"])
+
+
+def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per demand series: the smallest differencing order whose augmented
+    Dickey-Fuller test (constant, lag by AIC) rejects a unit root at 5%."""
+    return arima.differencing_orders(tables.demand_series(spark, data_dir))
+
+
+def differencing_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same question with a constant-and-trend test and a fixed lag of
+    trunc((n - 1)^(1/3)), at most two differences."""
+    return arima.differencing_orders(tables.demand_series(spark, data_dir), max_d=2, trend="ct", fixed_lag=True)
