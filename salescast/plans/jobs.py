@@ -459,3 +459,32 @@ def differencing_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same question with a constant-and-trend test and a fixed lag of
     trunc((n - 1)^(1/3)), at most two differences."""
     return arima.differencing_orders(tables.demand_series(spark, data_dir), max_d=2, trend="ct", fixed_lag=True)
+
+
+# ---------------------------------------------------------------- model comparison
+
+MODEL_ORDER = ["lin_reg", "rf_reg", "xgb_reg", "arima", "lstm"]
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole comparison in one call: the three regressors on the seeded
+    SKU-week holdout, and ARIMA(1,0,0) and the LSTM backtested on the dense
+    global weekly series; one row per model with its scope, test size, R2,
+    RMSE and MAPE, the overall winner by lowest MAPE and the winner within
+    each scope (the two scopes predict different targets)."""
+    reg = regression_model_training(spark, data_dir).select(
+        "model", F.lit("sku_week").alias("scope"), F.col("n_test").alias("n"), "r2", "rmse", "mape")
+    ar = backtest.series_metrics(global_ar1_backtest(spark, data_dir).withColumn("model", F.lit("arima")),
+                                 ["model"], ["n", "r2", "rmse", "mape"])
+    nn = backtest.series_metrics(global_lstm_backtest(spark, data_dir).withColumn("model", F.lit("lstm")),
+                                 ["model"], ["n", "r2", "rmse", "mape"])
+    glob = ar.unionByName(nn).withColumn("scope", F.lit("global")).select("model", "scope", "n", "r2", "rmse", "mape")
+    allm = reg.unionByName(glob)
+    rank = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model"))
+    mape_key = F.when(~F.isnan("mape"), F.col("mape")).asc_nulls_last()
+    from pyspark.sql import Window
+    overall = Window.orderBy(mape_key, rank)
+    in_scope = Window.partitionBy("scope").orderBy(mape_key, rank)
+    return allm.select("model", "scope", F.col("n").cast("bigint").alias("n"), "r2", "rmse", "mape",
+                       (F.row_number().over(overall) == 1).alias("best_overall"),
+                       (F.row_number().over(in_scope) == 1).alias("best_in_scope"))
