@@ -70,9 +70,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
             .where(F.trim(F.col("_text")) != ""))
 
 
+def _pos_col(name: str) -> str:
+    return f"_pos_{name}"
+
+
 def _pick(name: str) -> Column:
-    idx = F.array_position(F.col("names"), F.lit(name))
-    v = F.get(F.col("fields"), (idx - 1).cast("int"))
+    """The field under header ``name`` (positions are resolved once per
+    file on the header side), NULL for a missing-value token."""
+    v = F.get(F.col("fields"), F.col(_pos_col(name)))
     return F.when(~v.isin(MISSING_TOKENS), v)
 
 
@@ -83,9 +88,19 @@ def _to_int(text: Column, kind: str) -> Column:
     return F.coalesce(text.try_cast(kind), integral)
 
 
+def header_positions(lines: DataFrame) -> DataFrame:
+    """One row per file: its header names and the 0-based field position of
+    every daily column (-1 when the header lacks it)."""
+    return headers(lines).select(
+        "file_name", "names",
+        *[(F.array_position(F.col("names"), F.lit(c)) - 1).cast("int").alias(_pos_col(c)) for c in DAILY_COLUMNS])
+
+
 def fields_table(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's header names and split fields."""
-    return data_lines(lines).join(headers(lines), "file_name", "left").withColumn(
+    """Data lines with their file's header positions and split fields. The
+    header table has one small row per file; adaptive execution broadcasts
+    it when its measured size allows, leaving the lines where they are."""
+    return data_lines(lines).join(header_positions(lines), "file_name", "left").withColumn(
         "fields", split_fields(F.col("_text")))
 
 
