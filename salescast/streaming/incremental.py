@@ -20,6 +20,7 @@ far; applying loads one by one or several per step gives the same table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -100,7 +101,13 @@ def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: lis
     todo = sorted(d for d in days if d not in done)
     if todo:
         slice_id = f"{todo[0]}_{todo[-1]}_{uuid.uuid4().hex[:8]}"
-        main, channels = _partials(daily.where(load_day().isin(todo)))
+        # range bounds on the raw timestamp reach the Parquet reader, so row
+        # groups outside the step's days are skipped
+        lo = dt.datetime.combine(todo[0], dt.time())
+        hi = dt.datetime.combine(todo[-1] + dt.timedelta(days=1), dt.time())
+        rows = daily.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi))
+                           & load_day().isin(todo))
+        main, channels = _partials(rows)
         for df, path in ((main, paths["partials"]), (channels, paths["channels"])):
             (df.withColumn("slice", F.lit(slice_id)).sortWithinPartitions("date")
              .write.mode("append").partitionBy("slice").parquet(path))
