@@ -488,3 +488,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return allm.select("model", "scope", F.col("n").cast("bigint").alias("n"), "r2", "rmse", "mape",
                        (F.row_number().over(overall) == 1).alias("best_overall"),
                        (F.row_number().over(in_scope) == 1).alias("best_in_scope"))
+
+
+def arima_best_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward one-step forecasts of every category, segment and brand
+    series under its own searched order, with that order on each row."""
+    nodes = hierarchy_node_series(spark, data_dir).select("level", "member", "ds", "y")
+    best = arima_order_search(spark, data_dir)
+    preds = arima.backtest_orders(nodes, best, ["level", "member"])
+    return preds.join(best.select("level", "member", "p", "d", "q"), ["level", "member"])

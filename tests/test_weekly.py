@@ -89,3 +89,21 @@ def test_rollup_is_independent_of_partitioning(spark, sf_dir):
     b = weekly.sku_weekly_rollup(daily.repartition(7, "loaded_at"))
     from tests.compare import assert_same, spark_rows
     assert_same(spark_rows(a), spark_rows(b), rel=1e-9)
+
+
+def test_leak_free_features_ignore_the_rows_own_week(spark):
+    from salescast.operators.history import leak_free_lag_features
+    base = [("A", D(2024, 1, 7) + dt.timedelta(days=7 * i), float(10 * (i + 1)), "b", "s", "c") for i in range(8)]
+    cols = "sku string, date date, avg_weekly_sales double, brand string, segment string, category string"
+    avgs = spark.createDataFrame(
+        [(lv, m, D(2024, 1, 7) + dt.timedelta(days=7 * i), float(i)) for i in range(8)
+         for lv, m in (("category", "c"), ("segment", "s"), ("brand", "b"))],
+        "level string, member string, date date, avg_sales double")
+    changed = [r if r[1] != D(2024, 2, 18) else r[:2] + (999.0,) + r[3:] for r in base]
+    avgs2 = avgs.where(F.col("date") != D(2024, 2, 18))
+    a = {r.date: r for r in leak_free_lag_features(spark.createDataFrame(base, cols), avgs).collect()}
+    b = {r.date: r for r in leak_free_lag_features(spark.createDataFrame(changed, cols), avgs2).collect()}
+    day = D(2024, 2, 18)
+    assert (a[day].lag_1, a[day].lag_4, a[day].prev_mean_4, a[day].prev_brand_avg) == \
+        (b[day].lag_1, b[day].lag_4, b[day].prev_mean_4, b[day].prev_brand_avg)
+    assert a[day].prev_mean_4 == 45.0 and a[day].prev_brand_avg == 5.0
