@@ -56,11 +56,12 @@ def modelling_rows(panel: DataFrame) -> DataFrame:
     return lag_features(panel)
 
 
-def leak_free_lag_features(panel: DataFrame, averages: DataFrame,
+def leak_free_lag_features(panel: DataFrame, level_tables: dict[str, DataFrame],
                            levels: list[str] | None = None) -> DataFrame:
     """History features that never look at the row's own week: lags, the
     mean of the four previous rows, and each hierarchy level's average for
     the calendar week ending seven days earlier (0 when that week has none).
+    ``level_tables`` maps each level to ``(<level>, date, avg_sales)``.
     """
     levels = levels or HIERARCHY_LEVELS
     w = Window.partitionBy("sku").orderBy("date")
@@ -74,9 +75,8 @@ def leak_free_lag_features(panel: DataFrame, averages: DataFrame,
         .withColumn("_prev_week", F.date_sub("date", 7))
     )
     for lv in levels:
-        side = averages.where(F.col("level") == lv).select(
-            F.col("member").alias(lv), F.col("date").alias("_prev_week"),
-            F.col("avg_sales").alias(f"prev_{lv}_avg"))
+        side = level_tables[lv].select(
+            F.col(lv), F.col("date").alias("_prev_week"), F.col("avg_sales").alias(f"prev_{lv}_avg"))
         out = out.join(side, [lv, "_prev_week"], "left")
     return out.select(
         "sku", "date", "avg_weekly_sales", "lag_1", "lag_4", "prev_mean_4",

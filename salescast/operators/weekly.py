@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.cleaning import nan_to_null
 from salescast.functions.dates import parse_day, season, strict_day, week_ending, year_bounds
+from salescast.session import materialize
 
 # Measures averaged per SKU-week (units_sold becomes avg_weekly_sales).
 MEAN_MEASURES = ["price_unit", "promotion_flag", "delivery_days", "stock_available"]
@@ -87,24 +88,40 @@ def sku_weekly_rollup(daily: DataFrame, date_col: str = "date", strict: bool = F
     )
 
 
-def hierarchy_weekly_averages(daily: DataFrame, date_col: str = "date",
-                              levels: list[str] | None = None) -> DataFrame:
-    """Mean of daily ``units_sold`` per (level, member, week), each level
-    grouped on its own (not a rollup). Rows with a null SKU still count.
-
-    The daily rows are first combined to one partial sum and count per
-    (members..., week); only that small result is fanned out to the levels,
-    so the per-level expansion never touches the raw rows.
-    """
+def hierarchy_partials(daily: DataFrame, date_col: str = "date",
+                       levels: list[str] | None = None) -> DataFrame:
+    """Partial sums and counts of daily ``units_sold`` per (category,
+    segment, brand, week), over rows with a parsed date (the SKU may be
+    null). Every level's weekly average is derived from this one small
+    aggregate, so the daily rows are scanned and shuffled once for all of
+    them."""
     levels = levels or HIERARCHY_LEVELS
     units = nan_to_null("units_sold")
-    fine = (
+    return (
         daily.where(F.col(date_col).isNotNull())
         .withColumn("date", week_ending(parse_day(F.col(date_col))))
         .groupBy(*levels, "date")
         .agg(F.sum(units).alias("s"), F.count(units).alias("c"))
         .where(F.col("date").isNotNull())
     )
+
+
+def level_averages(partials: DataFrame, level: str) -> DataFrame:
+    """``(<level>, date, avg_sales)``: one level's weekly mean of daily units
+    from the shared partials. Null members are kept (they never match a
+    join key), so no filter is pushed below the shared aggregate and its
+    exchange is reused across levels."""
+    return partials.groupBy(level, "date").agg(
+        F.when(F.sum("c") > 0, F.sum("s") / F.sum("c")).alias("avg_sales"))
+
+
+def hierarchy_weekly_averages(daily: DataFrame, date_col: str = "date",
+                              levels: list[str] | None = None) -> DataFrame:
+    """Mean of daily ``units_sold`` per (level, member, week), each level
+    grouped on its own (not a rollup), in long form. Rows with a null SKU
+    still count; null members are left out."""
+    levels = levels or HIERARCHY_LEVELS
+    fine = hierarchy_partials(daily, date_col, levels)
     fanned = fine.select(
         "date", "s", "c",
         F.explode(F.array(*[
@@ -119,18 +136,17 @@ def hierarchy_weekly_averages(daily: DataFrame, date_col: str = "date",
     )
 
 
-def attach_hierarchy(panel: DataFrame, averages: DataFrame,
+def attach_hierarchy(panel: DataFrame, partials: DataFrame,
                      levels: list[str] | None = None) -> DataFrame:
     """Adds ``<level>_avg_sales`` to each SKU-week by an exact match on the
     week and the row's member of that level (many-to-one left joins, so no
-    panel row is added or lost). The averages table holds one row per member
+    panel row is added or lost). Each level table holds one row per member
     and week; adaptive execution broadcasts it when its measured size is
     small and falls back to a sort-merge join otherwise."""
     levels = levels or HIERARCHY_LEVELS
     out = panel
     for lv in levels:
-        side = averages.where(F.col("level") == lv).select(
-            F.col("member").alias(lv), "date", F.col("avg_sales").alias(f"{lv}_avg_sales"))
+        side = level_averages(partials, lv).withColumnRenamed("avg_sales", f"{lv}_avg_sales")
         out = out.join(side, [lv, "date"], "left")
     return out
 
@@ -148,9 +164,9 @@ def weekly_panel(daily: DataFrame, date_col: str = "date") -> DataFrame:
     """The SKU-week panel with category, segment and brand weekly averages
     attached and gaps zero-filled."""
     rollup = sku_weekly_rollup(daily, date_col)
-    averages = hierarchy_weekly_averages(daily, date_col)
+    partials = materialize(hierarchy_partials(daily, date_col))
     cols = PANEL_COLUMNS + [f"{lv}_avg_sales" for lv in HIERARCHY_LEVELS]
-    return zero_fill(attach_hierarchy(rollup, averages).select(*cols))
+    return zero_fill(attach_hierarchy(rollup, partials).select(*cols))
 
 
 def week_calendar(daily: DataFrame, date_col: str = "date") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators import additive, arima, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
-from salescast.session import run_dir
+from salescast.session import materialize, run_dir
 from salescast.streaming import incremental
 from salescast.sources import feed_csv, tables
 
@@ -58,7 +58,9 @@ def sku_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features that never use the row's own week."""
     daily = tables.daily_sales(spark, data_dir)
-    return history.leak_free_lag_features(weekly.weekly_panel(daily), weekly.hierarchy_weekly_averages(daily))
+    partials = materialize(weekly.hierarchy_partials(daily))
+    level_tables = {lv: weekly.level_averages(partials, lv) for lv in weekly.HIERARCHY_LEVELS}
+    return history.leak_free_lag_features(weekly.weekly_panel(daily), level_tables)
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Registers the configured shared folder for ``DataFrame.checkpoint``."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
 
 
 def recommended_conf() -> dict[str, str]:
@@ -93,3 +93,12 @@ def spread_groups(df, key: list[str], partitions: int | None = None):
     if n == int(spark.conf.get("spark.sql.shuffle.partitions")):
         n += 1
     return df.repartition(n, *key)
+
+
+def materialize(df):
+    """Eagerly checkpoints ``df`` into the shared checkpoint folder and
+    returns the checkpointed frame. Used for small intermediate tables that
+    several branches of a plan read: each branch pushes its own filters,
+    which would otherwise make Spark compute the table once per branch."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

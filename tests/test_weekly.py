@@ -101,8 +101,11 @@ def test_leak_free_features_ignore_the_rows_own_week(spark):
         "level string, member string, date date, avg_sales double")
     changed = [r if r[1] != D(2024, 2, 18) else r[:2] + (999.0,) + r[3:] for r in base]
     avgs2 = avgs.where(F.col("date") != D(2024, 2, 18))
-    a = {r.date: r for r in leak_free_lag_features(spark.createDataFrame(base, cols), avgs).collect()}
-    b = {r.date: r for r in leak_free_lag_features(spark.createDataFrame(changed, cols), avgs2).collect()}
+    def tables(av):
+        return {lv: av.where(F.col("level") == lv).select(F.col("member").alias(lv), "date", "avg_sales")
+                for lv in ("category", "segment", "brand")}
+    a = {r.date: r for r in leak_free_lag_features(spark.createDataFrame(base, cols), tables(avgs)).collect()}
+    b = {r.date: r for r in leak_free_lag_features(spark.createDataFrame(changed, cols), tables(avgs2)).collect()}
     day = D(2024, 2, 18)
     assert (a[day].lag_1, a[day].lag_4, a[day].prev_mean_4, a[day].prev_brand_avg) == \
         (b[day].lag_1, b[day].lag_4, b[day].prev_mean_4, b[day].prev_brand_avg)
