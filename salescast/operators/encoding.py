@@ -202,7 +202,7 @@ def transform_features(rows: DataFrame, state: DataFrame, keys: list[str] | None
 
 
 def random_holdout_split(rows: DataFrame, key: list[str], test_fraction: float = 0.2, seed: int = 42,
-                         bucket_bits: int = 16) -> DataFrame:
+                         bucket_bits: int = 16, keep_columns: bool = False) -> DataFrame:
     """Seeded split with exactly ceil(test_fraction * n) test rows whose
     membership depends only on the seed and the row key.
 
@@ -211,6 +211,8 @@ def random_holdout_split(rows: DataFrame, key: list[str], test_fraction: float =
     counted per hash-prefix bucket (at most 2^bucket_bits small rows), the
     bucket holding the cut is located from running counts, and only that one
     bucket's rows are ordered to find the exact threshold (hash, key...).
+    Returns ``(key..., split)``, or every input column plus ``split`` with
+    ``keep_columns``.
     """
     import math
 
@@ -221,8 +223,9 @@ def random_holdout_split(rows: DataFrame, key: list[str], test_fraction: float =
     # within one prefix bucket every hash has the same sign bit, so the
     # signed order of _h agrees with the unsigned order the buckets follow
     order_cols = ["_b", "_h", *key]
+    out_cols = rows.columns if keep_columns else key
     if k_test <= 0:
-        return rows.select(*key, F.lit("train").alias("split"))
+        return rows.select(*out_cols, F.lit("train").alias("split"))
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("c"))
     running = counts.withColumn("cum", F.sum("c").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
     edge = running.where(F.col("cum") >= k_test).orderBy("_b").select("_b", "c", "cum").first()
@@ -231,4 +234,4 @@ def random_holdout_split(rows: DataFrame, key: list[str], test_fraction: float =
                 .orderBy(*order_cols).offset(need - 1).first())
     threshold = F.struct(*[F.lit(boundary[c]).alias(c) for c in order_cols])
     inside = F.struct(*[F.col(c).alias(c) for c in order_cols]) <= threshold
-    return hashed.select(*key, F.when(inside, "test").otherwise("train").alias("split"))
+    return hashed.select(*out_cols, F.when(inside, "test").otherwise("train").alias("split"))

@@ -277,8 +277,7 @@ def processed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = materialized_modelling_rows(spark, data_dir)
-    split = encoding.random_holdout_split(rows.select("sku", "date"), ["sku", "date"])
-    marked = rows.join(split, ["sku", "date"])
+    marked = encoding.random_holdout_split(rows, ["sku", "date"], keep_columns=True)
     return marked.where(F.col("split") == "train"), marked.where(F.col("split") == "test")
 
 
