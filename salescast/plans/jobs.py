@@ -498,3 +498,11 @@ def arima_best_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     best = arima_order_search(spark, data_dir)
     preds = arima.backtest_orders(nodes, best, ["level", "member"])
     return preds.join(best.select("level", "member", "p", "d", "q"), ["level", "member"])
+
+
+def global_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted value per test week of the global series for
+    ARIMA(1,0,0) and the LSTM, in one table for charting and audit."""
+    ar = global_ar1_backtest(spark, data_dir).select(F.lit("arima").alias("model"), "ds", "y", "yhat")
+    nn = global_lstm_backtest(spark, data_dir).select(F.lit("lstm").alias("model"), "ds", "y", "yhat")
+    return ar.unionByName(nn)
