@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, one ``<job name>.sql`` file each in the
+"""Result SQL for the jobs, one ``<job name>.sql`` file each in the
 ``sql`` folder beside this module.
 
 Each file states in plain SQL (DuckDB dialect, over views named like the

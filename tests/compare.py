@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB result of the reference SQL.
+"""Compare a Spark result with a DuckDB result of the result SQL.
 
 Both sides are compared as plain Python rows so that NULL and NaN stay
 distinct; doubles match to a relative tolerance.

@@ -1,29 +1,29 @@
-"""Every job that has a reference SQL file returns the same rows as that
+"""Every job that has a result SQL file returns the same rows as that
 SQL run by DuckDB over the same tables."""
 
 import os
 
 import pytest
 
-from salescast.plans import jobs, reference_sql
+from salescast.plans import jobs, result_sql
 from tests.compare import assert_same, duck_rows, spark_rows
 
-NAMES = sorted(reference_sql.all_queries())
+NAMES = sorted(result_sql.all_queries())
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, small_dir, name):
+def test_job_matches_result_sql(spark, small_dir, name):
     job = getattr(jobs, name)
     got = spark_rows(job(spark, small_dir))
-    want = duck_rows(small_dir, reference_sql.load(name))
+    want = duck_rows(small_dir, result_sql.load(name))
     assert_same(got, want)
 
 
 @pytest.mark.parametrize("name", ["sku_weekly_rollup", "weekly_panel_build", "sku_lag_features",
                                   "closed_form_leaderboard", "global_ar1_backtest", "correlated_feature_pruning"])
-def test_job_matches_reference_sql_at_larger_scale(spark, sf_dir, name):
+def test_job_matches_result_sql_at_larger_scale(spark, sf_dir, name):
     got = spark_rows(getattr(jobs, name)(spark, sf_dir))
-    want = duck_rows(sf_dir, reference_sql.load(name))
+    want = duck_rows(sf_dir, result_sql.load(name))
     assert_same(got, want)
 
 
@@ -33,5 +33,5 @@ def test_odd_tables(spark):
     for name in ["sku_weekly_rollup", "hierarchy_weekly_averages", "weekly_panel_build", "ar1_walk_forward_backtest",
                  "holiday_week_flags", "series_differencing"]:
         got = spark_rows(getattr(jobs, name)(spark, odd))
-        want = duck_rows(odd, reference_sql.load(name))
+        want = duck_rows(odd, result_sql.load(name))
         assert_same(got, want)
