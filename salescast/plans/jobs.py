@@ -28,6 +28,7 @@ def hierarchy_weekly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled SKU-week panel with hierarchy averages, unwritten."""
     return weekly.weekly_panel(tables.daily_sales(spark, data_dir))
 
 
@@ -115,43 +116,53 @@ def sku_sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- demand series
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marks each demand series' first 66% of rows (exact floor) 'train', the rest 'test'."""
     return series.chronological_split(tables.demand_series(spark, data_dir))
 
 
 def holdout_last_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marks each demand series' last 50 rows 'test'."""
     return series.holdout_last(tables.demand_series(spark, data_dir))
 
 
 def series_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and second differences of every demand series between consecutive rows."""
     return series.differences(tables.demand_series(spark, data_dir))
 
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four preceding values (oldest first) and the next value, per demand series row."""
     return series.sequence_windows(tables.demand_series(spark, data_dir))
 
 
 def ar1_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward one-step AR(1)-with-constant forecasts of every eligible demand series."""
     return backtest.ar1_walk_forward(tables.demand_series(spark, data_dir))
 
 
 def random_walk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward forecasts of ARIMA(0,1,0): the previous actual."""
     return backtest.random_walk_walk_forward(tables.demand_series(spark, data_dir))
 
 
 def running_mean_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward forecasts of ARIMA(0,0,0): the mean of all earlier actuals."""
     return backtest.running_mean_walk_forward(tables.demand_series(spark, data_dir))
 
 
 def backtest_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R2, MSE, RMSE, MAE and MAPE per series of the AR(1) walk-forward backtest."""
     preds = ar1_walk_forward_backtest(spark, data_dir)
     return backtest.series_metrics(preds, ["series_id"])
 
 
 def backtest_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and forecast per test week for the three closed-form orders."""
     return backtest.prediction_log(tables.demand_series(spark, data_dir))
 
 
 def closed_form_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and closed-form order: n, R2, RMSE, MAPE and the lowest-MAPE winner."""
     return backtest.leaderboard(backtest_prediction_log(spark, data_dir))
 
 
@@ -164,6 +175,7 @@ def ar1_parameter_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ar1_residual_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th and 90th percentiles of each series' AR(1) backtest residuals."""
     return backtest.residual_interval(ar1_walk_forward_backtest(spark, data_dir))
 
 
@@ -192,19 +204,23 @@ def global_ar1_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- forecast frames and holidays
 
 def forecast_date_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per demand series, its training dates and the next 50 weekly dates."""
     return calendar_features.forecast_date_frame(tables.demand_series(spark, data_dir))
 
 
 def future_regressor_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast frame of the global series with each regressor at its overall mean."""
     return calendar_features.future_regressor_frame(global_regressor_series(spark, data_dir), series.REGRESSORS)
 
 
 def holiday_indicator_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which (holiday, day offset) falls exactly on each demand series date."""
     return calendar_features.holiday_indicator_matrix(
         tables.demand_series(spark, data_dir), tables.holidays(spark, data_dir))
 
 
 def holiday_week_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct effect days of each holiday inside each demand series week."""
     return calendar_features.holiday_week_flags(
         tables.demand_series(spark, data_dir), tables.holidays(spark, data_dir))
 
@@ -221,29 +237,35 @@ def materialized_modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted one-hot vocabulary of the seven categorical features of the modelling rows."""
     return encoding.category_vocabulary(modelling_rows(spark, data_dir))
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-based code of every value of the categorical panel columns, in code-point order."""
     return encoding.label_codes(build_weekly_panel(spark, data_dir))
 
 
 def region_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boolean indicator per SKU-week and region level, in long form."""
     rollup = sku_weekly_rollup(spark, data_dir).select("sku", "date", "region").cache()
     levels = encoding.collect_levels(rollup, "region")
     return encoding.dummies_long(rollup, "region", ["sku", "date"], levels)
 
 
 def numeric_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the eleven numeric features."""
     return encoding.numeric_correlation_matrix(materialized_modelling_rows(spark, data_dir))
 
 
 def correlated_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which encoded features survive pruning at |r| > 0.8 against every earlier feature."""
     rows = materialized_modelling_rows(spark, data_dir)
     return encoding.correlated_feature_pruning(rows, encoding.category_vocabulary(rows))
 
 
 def standard_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of every feature kept by the pruning."""
     rows = materialized_modelling_rows(spark, data_dir)
     vocab = encoding.category_vocabulary(rows).cache()
     pruning = encoding.correlated_feature_pruning(rows, vocab)
@@ -252,6 +274,7 @@ def standard_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded exact-size 80/20 split of the modelling rows by (sku, date)."""
     rows = materialized_modelling_rows(spark, data_dir).select("sku", "date")
     return encoding.random_holdout_split(rows, ["sku", "date"])
 
@@ -354,6 +377,7 @@ def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract file: header check and counts of data lines, kept and dropped rows."""
     return feed_csv.validation_report(_feed_lines(spark, data_dir))
 
 
@@ -390,11 +414,15 @@ def _lstm_run(spark: SparkSession, s: DataFrame, key: list[str], name: str) -> D
 
 
 def lstm_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per demand series LSTM trained on its first 66% of windows, one-step
+    forecasts on the rest; weights are kept in the written results table."""
     res = _lstm_run(spark, tables.demand_series(spark, data_dir), ["series_id"], "lstm_backtest")
     return res.where(F.col("weights").isNull()).select("series_id", "ds", "y", "yhat")
 
 
 def global_lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The LSTM backtest of the dense global weekly series; an empty week
+    stops the job."""
     dense = backtest.global_dense_checked(global_weekly_series_dense(spark, data_dir))
     res = _lstm_run(spark, dense.withColumn("_one", F.lit(1)), ["_one"], "global_lstm")
     return res.where(F.col("weights").isNull()).select("ds", "y", "yhat")

@@ -119,3 +119,24 @@ def test_leaderboard_tie_goes_to_earlier_model(spark):
     df = spark.createDataFrame(rows, "model string, series_id string, step int, ds date, y double, yhat double")
     best = [r.model for r in backtest.leaderboard(df).where("is_best").collect()]
     assert best == ["arima_1_0_0"]
+
+
+def test_global_backtest_stops_on_an_empty_week(spark):
+    import pytest
+    dense = spark.createDataFrame([(dt.date(2024, 1, 7), 1.0), (dt.date(2024, 1, 14), None)], "ds date, y double")
+    with pytest.raises(Exception, match="empty week in global series: 2024-01-14"):
+        backtest.global_dense_checked(dense).collect()
+
+
+def test_holiday_expansion_and_week_flags(spark):
+    from salescast.operators import calendar_features
+    # made-up holidays: a repeated row and a window spanning a week boundary
+    hol = spark.createDataFrame(
+        [("fair", dt.date(2024, 1, 6), -1, 2), ("fair", dt.date(2024, 1, 6), -1, 2), ("feast", dt.date(2024, 1, 14), 0, 0)],
+        "holiday string, ds date, lower_window int, upper_window int")
+    s = spark.createDataFrame([("s", dt.date(2024, 1, 7), 1.0), ("s", dt.date(2024, 1, 14), 2.0)],
+                              "series_id string, ds date, y double")
+    exact = sorted((r.ds, r.holiday, r.offset) for r in calendar_features.holiday_indicator_matrix(s, hol).collect())
+    assert exact == [(dt.date(2024, 1, 7), "fair", 1), (dt.date(2024, 1, 14), "feast", 0)]
+    weeks = sorted((r.ds, r.holiday, r.days) for r in calendar_features.holiday_week_flags(s, hol).collect())
+    assert weeks == [(dt.date(2024, 1, 7), "fair", 3), (dt.date(2024, 1, 14), "fair", 1), (dt.date(2024, 1, 14), "feast", 1)]
