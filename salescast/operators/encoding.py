@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from salescast.operators.history import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-MAX_LEVELS = 10_000
+# Largest vocabulary accepted: the pruning's Pearson matrix is k x k doubles
+# on the driver, so 2,000 levels keep it near 32 MB.
+MAX_LEVELS = 2_000
 LABEL_COLUMNS = ["brand", "segment", "category", "channel", "region", "pack_type"]
 
 

@@ -48,6 +48,10 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.ansi.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # streaming aggregation state kept on local disk per executor and
+        # snapshotted to the checkpoint, instead of in the JVM heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # one BLAS thread per Python worker: the grouped NumPy steps already
         # run one worker per core
         "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
