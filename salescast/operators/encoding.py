@@ -170,19 +170,45 @@ def standard_scale_stats(rows: DataFrame, kept: list[str], expressions: dict[str
         for i, name in enumerate(kept)])).alias("s")).select("s.*")
 
 
+def column_names(features: list[str], positions: list[int]) -> list[str]:
+    """Column names for the wide feature table. Levels that differ only in
+    case ('Alvora', 'ALVORA') would give names that collide under Spark's
+    case-insensitive resolution, so colliding names get their position as a
+    suffix; all other names stay as they are."""
+    seen: dict[str, int] = {}
+    for f in features:
+        seen[f.lower()] = seen.get(f.lower(), 0) + 1
+    return [f if seen[f.lower()] == 1 else f"{f}__{p}" for f, p in zip(features, positions)]
+
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
+    T.StructField("column", T.StringType()), T.StructField("source_col", T.StringType()),
+    T.StructField("level", T.StringType()), T.StructField("kept", T.BooleanType()),
+    T.StructField("mean", T.DoubleType()), T.StructField("scale", T.DoubleType()),
+])
+
+
 def fit_feature_state(rows: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Fits vocabulary, pruning and scaling on ``rows`` and returns them as
-    one state table ``(position, feature, source_col, level, kept, mean,
-    scale)``; ``scale`` is the population deviation (0 for a constant)."""
+    one state table ``(position, feature, column, source_col, level, kept,
+    mean, scale)``; ``column`` is the feature's name in the wide table and
+    ``scale`` the population deviation (0 for a constant). The state has one
+    row per feature, bounded by the level limit."""
     vocab = category_vocabulary(rows).cache()
-    pruning = correlated_feature_pruning(rows, vocab, threshold)
-    decisions = pruning.collect()
-    kept = [r.feature for r in sorted(decisions, key=lambda r: r.position) if r.kept]
-    stats = standard_scale_stats(rows, kept, feature_expressions(vocab))
-    meta = vocab.select("feature", "source_col", "level")
-    return (pruning.join(meta, "feature", "left").join(stats, "feature", "left")
-            .select("position", "feature", "source_col", "level", "kept", "mean",
-                    F.col("std").alias("scale")))
+    triples = vocabulary_triples(vocab)
+    decisions = sorted(correlated_feature_pruning(rows, vocab, threshold).collect(), key=lambda r: r.position)
+    kept = [r.feature for r in decisions if r.kept]
+    stats = {r.feature: (r.mean, r.std) for r in standard_scale_stats(rows, kept, feature_expressions(vocab)).collect()}
+    meta = {feat: (src, level) for src, level, feat in triples}
+    names = column_names([r.feature for r in decisions], [r.position for r in decisions])
+    data = []
+    for r, col in zip(decisions, names):
+        src, level = meta.get(r.feature, (None, None))
+        mean, std = stats.get(r.feature, (None, None))
+        data.append((r.position, r.feature, col, src, level, r.kept, mean, std))
+    vocab.unpersist()
+    return rows.sparkSession.createDataFrame(data, STATE_SCHEMA)
 
 
 def transform_features(rows: DataFrame, state: DataFrame, keys: list[str] | None = None,
@@ -199,7 +225,8 @@ def transform_features(rows: DataFrame, state: DataFrame, keys: list[str] | None
         else:
             raw = F.col(e.feature).cast("double")
         scaled = F.lit(0.0) if not e.scale else (raw - F.lit(e.mean)) / F.lit(e.scale)
-        cols.append(scaled.alias(e.feature))
+        name = e.column if "column" in e.asDict() and e.column else e.feature
+        cols.append(scaled.alias(name))
     return rows.select(*keys, *cols, F.col(target))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salescast.operators import additive, arima, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
 from salescast.session import materialize, run_dir
 from salescast.streaming import incremental
-from salescast.sources import feed_csv, tables
+from salescast.sources import csv_files, feed_csv, tables
 
 
 # ---------------------------------------------------------------- weekly panel
@@ -534,3 +534,17 @@ def global_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     ar = global_ar1_backtest(spark, data_dir).select(F.lit("arima").alias("model"), "ds", "y", "yhat")
     nn = global_lstm_backtest(spark, data_dir).select(F.lit("lstm").alias("model"), "ds", "y", "yhat")
     return ar.unionByName(nn)
+
+
+def feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature job end to end: modelling rows, fitted encoding, pruning
+    and scaling state (written as a Parquet table), the processed table
+    written as headed CSV, and that CSV read back with its declared schema."""
+    rows = materialized_modelling_rows(spark, data_dir)
+    base = run_dir(spark, "feature_pipeline")
+    state_path = os.path.join(base, "state")
+    encoding.fit_feature_state(rows).write.mode("overwrite").parquet(state_path)
+    processed = encoding.transform_features(rows, spark.read.parquet(state_path), keys=["sku", "date"])
+    csv_path = os.path.join(base, "features_csv")
+    csv_files.write_feature_table(processed, csv_path)
+    return csv_files.read_feature_table(spark, csv_path, processed.schema)

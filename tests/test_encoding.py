@@ -60,3 +60,19 @@ def test_label_codes_and_dummies(spark):
     d = encoding.dummies_long(df, "channel", ["sku"], levels)
     flags = {(r.sku, r.level): r.flag for r in d.collect()}
     assert sum(flags.values()) == 3 and not any(v for (s, _), v in flags.items() if s == "k3")
+
+
+def test_case_variant_levels_get_distinct_columns(spark, tmp_path):
+    assert encoding.column_names(["brand_Alvora", "brand_ALVORA", "season_Fall"], [1, 2, 3]) == \
+        ["brand_Alvora__1", "brand_ALVORA__2", "season_Fall"]
+    rows = spark.createDataFrame(
+        [(b, s, float(i), float(i % 3), float(i)) for i, (b, s) in
+         enumerate([("Alvora", "Fall"), ("ALVORA", "Winter"), ("Alvora ", "Fall"), ("Sola", "Spring")] * 5)],
+        "brand string, season string, price_unit double, lag_1 double, avg_weekly_sales double")
+    vocab = encoding.category_vocabulary(rows, ["brand", "season"])
+    assert vocab.count() == 7
+    out = encoding.transform_features(rows, spark.createDataFrame(
+        [(1, "brand_ALVORA", "brand_ALVORA__1", "brand", "ALVORA", True, 0.0, 1.0),
+         (2, "brand_Alvora", "brand_Alvora__2", "brand", "Alvora", True, 0.0, 1.0)], encoding.STATE_SCHEMA))
+    out.write.parquet(str(tmp_path / "wide"))
+    assert spark.read.parquet(str(tmp_path / "wide")).columns == ["brand_ALVORA__1", "brand_Alvora__2", "avg_weekly_sales"]
