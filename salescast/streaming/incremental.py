@@ -103,10 +103,11 @@ def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: lis
         slice_id = f"{todo[0]}_{todo[-1]}_{uuid.uuid4().hex[:8]}"
         # range bounds on the raw timestamp reach the Parquet reader, so row
         # groups outside the step's days are skipped
-        lo = dt.datetime.combine(todo[0], dt.time())
-        hi = dt.datetime.combine(todo[-1] + dt.timedelta(days=1), dt.time())
-        rows = daily.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi))
-                           & load_day().isin(todo))
+        # (zone-less literals, like the column, so no session time zone
+        # can shift the bounds)
+        lo = F.lit(f"{todo[0].isoformat()} 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{(todo[-1] + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        rows = daily.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi) & load_day().isin(todo))
         main, channels = _partials(rows)
         for df, path in ((main, paths["partials"]), (channels, paths["channels"])):
             (df.withColumn("slice", F.lit(slice_id)).sortWithinPartitions("date")
