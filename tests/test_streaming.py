@@ -59,3 +59,16 @@ def test_feed_stream_each_line_once_across_restarts(spark, small_dir, tmp_path):
     got = feed_stream.read_table(spark, table)
     want = feed_csv.parse_feed(lines).select(*feed_stream.COLUMNS)
     assert_same(spark_rows(got), spark_rows(want), rel=0)
+
+
+def test_rollup_stream_counts_rows_arriving_out_of_order(spark, small_dir, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    staged = _stage_daily(spark, small_dir, str(tmp_path / "staged"))
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    # newest loads first: every later batch holds older weeks
+    for d in reversed(staged):
+        os.rename(d, os.path.join(src, os.path.basename(d)))
+        weekly_stream.start_rollup(spark, src + "/*", table, ck).awaitTermination()
+    want = weekly.sku_weekly_rollup(tables.daily_sales(spark, small_dir)).select(*weekly_stream.ROLLUP_COLUMNS)
+    assert_same(spark_rows(weekly_stream.read_rollup(spark, table)), spark_rows(want), rel=1e-9)
