@@ -37,7 +37,7 @@ def weekly_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     it as a Parquet table below the shared folder (replacing any earlier
     one) and returns the written table."""
     path = os.path.join(run_dir(spark, "weekly_panel"), "panel")
-    build_weekly_panel(spark, data_dir).write.mode("overwrite").parquet(path)
+    build_weekly_panel(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -170,7 +170,7 @@ def ar1_parameter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits AR(1) per series on its training rows, writes the parameters
     as a table below the shared folder and returns the reloaded table."""
     path = os.path.join(run_dir(spark, "ar1_parameters"), "params")
-    backtest.ar1_parameters(tables.demand_series(spark, data_dir)).write.mode("overwrite").parquet(path)
+    backtest.ar1_parameters(tables.demand_series(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -232,7 +232,7 @@ def materialized_modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame
     folder and read back, so the fits that follow share one computed input
     and a short lineage."""
     path = os.path.join(run_dir(spark, "modelling_rows"), "rows")
-    modelling_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    modelling_rows(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -284,7 +284,7 @@ def feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     state as a table below the shared folder and returns it reloaded."""
     rows = materialized_modelling_rows(spark, data_dir)
     path = os.path.join(run_dir(spark, "feature_state"), "state")
-    encoding.fit_feature_state(rows).write.mode("overwrite").parquet(path)
+    encoding.fit_feature_state(rows).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -351,7 +351,7 @@ def regression_model_training(spark: SparkSession, data_dir: str,
     for r in results[1:]:
         out = out.unionByName(r)
     path = os.path.join(models_dir, "_leaderboard")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     train.unpersist()
     test.unpersist()
     return spark.read.parquet(path)
@@ -372,7 +372,7 @@ def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     written table."""
     rows = feed_csv.parse_feed(_feed_lines(spark, data_dir))
     path = os.path.join(run_dir(spark, "feed_ingest"), "daily")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -409,7 +409,7 @@ def _lstm_run(spark: SparkSession, s: DataFrame, key: list[str], name: str) -> D
     """Runs the grouped backtest once, writes predictions and weights as a
     table below the shared folder and returns the prediction rows."""
     path = os.path.join(run_dir(spark, name), "results")
-    recurrent.backtest(s, key).write.mode("overwrite").parquet(path)
+    recurrent.backtest(s, key).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -468,7 +468,7 @@ def arima_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     brand series."""
     nodes = hierarchy_node_series(spark, data_dir).select("level", "member", "ds", "y")
     path = os.path.join(run_dir(spark, "arima_grid"), "scores")
-    arima.grid_scores(nodes, _orders(spark, data_dir), ["level", "member"]).write.mode("overwrite").parquet(path)
+    arima.grid_scores(nodes, _orders(spark, data_dir), ["level", "member"]).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -543,7 +543,7 @@ def feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialized_modelling_rows(spark, data_dir)
     base = run_dir(spark, "feature_pipeline")
     state_path = os.path.join(base, "state")
-    encoding.fit_feature_state(rows).write.mode("overwrite").parquet(state_path)
+    encoding.fit_feature_state(rows).write.parquet(state_path)
     processed = encoding.transform_features(rows, spark.read.parquet(state_path), keys=["sku", "date"])
     csv_path = os.path.join(base, "features_csv")
     csv_files.write_feature_table(processed, csv_path)

@@ -50,8 +50,9 @@ def read_daily_csv(spark: SparkSession, path: str, date_col: str = "date") -> Da
 
 
 def write_feature_table(df: DataFrame, path: str) -> None:
-    """Writes a feature table as headed CSV, replacing any earlier one."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Writes a feature table as headed CSV to a new folder ``path``; an
+    existing folder is an error rather than something to delete."""
+    df.write.option("header", True).csv(path)
 
 
 def read_feature_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

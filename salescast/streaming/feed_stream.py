@@ -2,9 +2,9 @@
 
 The source is a folder of line files (``file_name, line_no, line``) where
 each arriving file carries whole extract files. Every micro-batch is parsed
-with the batch parser and written as its own idempotent slice, so progress
-in the checkpoint plus slice overwrite gives each line exactly once, across
-stops and restarts.
+with the batch parser and appended as its own slice; progress in the
+checkpoint plus a reader that keeps one row per (file, line) from the
+latest slice gives each line exactly once, across stops and restarts.
 """
 
 from __future__ import annotations

@@ -10,9 +10,13 @@ day. A step applies one or more pending loads:
    only use committed slices, so a step that stops before its commit leaves
    nothing behind that counts, and a re-run of an applied load is skipped.
 3. The months whose weeks the committed-but-not-yet-rebuilt slices touch
-   are recomputed from all committed partial state and overwrite those
-   month partitions of the stored table; the rebuild is then logged. A
-   stop between commit and rebuild is repaired by the next step.
+   are recomputed from all committed partial state and appended to the
+   stored table as a new numbered version of those months; logging the
+   rebuild commits the version. Readers take, per month, the newest
+   committed version. A stop between commit and rebuild is repaired by the
+   next step; an unlogged version is never read.
+
+Every write appends; nothing written earlier is deleted or overwritten.
 
 After each step the stored table equals the rollup of all rows loaded so
 far; applying loads one by one or several per step gives the same table.
@@ -43,11 +47,14 @@ def _paths(store_dir: str) -> dict[str, str]:
     return {k: os.path.join(store_dir, k) for k in ("table", "partials", "channels", "log")}
 
 
+LOG_SCHEMA = "slice string, load_day date, event string, version string"
+
+
 def _log(spark: SparkSession, store_dir: str) -> DataFrame:
     try:
         return spark.read.parquet(_paths(store_dir)["log"])
     except AnalysisException:
-        return spark.createDataFrame([], "slice string, load_day date, event string")
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def applied_loads(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -87,8 +94,8 @@ def _rebuild(spark: SparkSession, paths: dict[str, str], slices: list[str], mont
                     F.col("first_brand.brand").alias("brand"), "channel"))
 
 
-def _append_log(spark: SparkSession, paths: dict[str, str], rows: list[tuple], ) -> None:
-    spark.createDataFrame(rows, "slice string, load_day date, event string").write.mode("append").parquet(paths["log"])
+def _append_log(spark: SparkSession, paths: dict[str, str], rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(paths["log"])
 
 
 def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: list) -> list:
@@ -112,7 +119,7 @@ def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: lis
         for df, path in ((main, paths["partials"]), (channels, paths["channels"])):
             (df.withColumn("slice", F.lit(slice_id)).sortWithinPartitions("date")
              .write.mode("append").partitionBy("slice").parquet(path))
-        _append_log(spark, paths, [(slice_id, d, "committed") for d in todo])
+        _append_log(spark, paths, [(slice_id, d, "committed", None) for d in todo])
         log = _log(spark, store_dir).collect()
     committed = sorted({r.slice for r in log if r.event == "committed"})
     rebuilt = {r.slice for r in log if r.event == "rebuilt"}
@@ -120,11 +127,13 @@ def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: lis
     if stale:
         months = [r[0] for r in spark.read.parquet(paths["partials"]).where(F.col("slice").isin(stale))
                   .select(F.trunc("date", "month")).distinct().collect()]
+        versions = {r.version for r in log if r.event == "rebuilt"}
+        version = f"{len(versions) + 1:010d}-{uuid.uuid4().hex[:8]}"
         if months:
-            fresh = _rebuild(spark, paths, committed, months)
-            (fresh.repartition("week_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("week_month").parquet(paths["table"]))
-        _append_log(spark, paths, [(s, None, "rebuilt") for s in stale])
+            fresh = _rebuild(spark, paths, committed, months).withColumn("version", F.lit(version))
+            (fresh.repartition("week_month").write.mode("append")
+             .partitionBy("week_month", "version").parquet(paths["table"]))
+        _append_log(spark, paths, [(s, None, "rebuilt", version) for s in stale])
     return todo
 
 
@@ -144,4 +153,9 @@ def refresh(spark: SparkSession, daily: DataFrame, store_dir: str, days_per_step
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(_paths(store_dir)["table"]).select(*STORE_COLUMNS)
+    """The stored table: per month of weeks, the rows of its newest
+    committed version."""
+    committed = sorted({r.version for r in _log(spark, store_dir).collect() if r.event == "rebuilt" and r.version})
+    table = spark.read.parquet(_paths(store_dir)["table"]).where(F.col("version").isin(committed))
+    newest = table.groupBy("week_month").agg(F.max("version").alias("version"))
+    return table.join(newest, ["week_month", "version"]).select(*STORE_COLUMNS)
