@@ -18,7 +18,7 @@ from salescast.llm.letters import letters, ngram_hashes, portions
 from salescast.session import ship_package
 
 #: Documents of each language that its model is fitted on, at most, and the letters in an n-gram.
-SAMPLE_DOCUMENTS, ORDER = 400, 4
+SAMPLE_DOCUMENTS, ORDER = 250, 4
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 

@@ -78,8 +78,8 @@ def fit_embeddings(texts: list[str], labels: np.ndarray, dimensions: int, epochs
     average, jointly. ``labels`` may be probabilities. As the softmax is linear
     in the average, each subword's part in it folds into a single weight."""
     parts = []
-    for start in range(0, len(texts), 200):
-        owner, bucket = (np.concatenate(x) for x in zip(*subwords(texts[start : start + 200])[1], strict=True))
+    for start in range(0, len(texts), 40):
+        owner, bucket = (np.concatenate(x) for x in zip(*subwords(texts[start : start + 40])[1], strict=True))
         pair, count = np.unique(owner.astype(np.int64) << BUCKET_BITS | bucket, return_counts=True)
         own = pair >> BUCKET_BITS
         parts.append((own + start, (pair & ((1 << BUCKET_BITS) - 1)).astype(np.int32), (count / np.bincount(own, count)[own]).astype(np.float32)))

@@ -13,7 +13,7 @@ from salescast.llm.subwords import BUCKET_BITS, SubwordScorer, fit_embeddings, s
 #: Documents of either label that the model is fitted on, at most.
 SAMPLE_DOCUMENTS = 1500
 #: Of these, whole texts that the first round fits on, which only has to point at passages.
-FIRST_DOCUMENTS = 400
+FIRST_DOCUMENTS = 250
 #: Words of a passage, and the rounds in which the passages to learn from are chosen anew.
 PASSAGE_WORDS, ROUNDS, DIMENSIONS = 3, 3, 4
 
