@@ -118,7 +118,7 @@ def fit(texts: dict[str, list[str]]) -> LanguageModel:
     languages = sorted(texts)
     model = _fit(languages, [[t for i, t in enumerate(texts[x]) if i % 3] or texts[x] for x in languages])
     held = [(t, k) for k, x in enumerate(languages) for i, t in enumerate(texts[x]) if i % 3 == 0]
-    cost = model.cross_entropy([t for t, _ in held])
+    cost = np.concatenate([model.cross_entropy([t for t, _ in held[i : i + 50]]) for i in range(0, len(held), 50)])
     label = np.array([k for _, k in held])
     label, cost = label[~np.isnan(cost[:, 0])], cost[~np.isnan(cost[:, 0])]
     own = cost[np.arange(len(label)), label]

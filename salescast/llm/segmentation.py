@@ -34,7 +34,7 @@ SMOOTHING = 0.5
 #: A set of segmentations less likely than another by this power of e never has the higher draw.
 NEGLIGIBLE = 80.0
 #: Characters of text that share one lattice.
-PORTION = 3 << 20
+PORTION = 1 << 20
 #: Stands for a space mark that the text itself holds, which is written in bytes.
 _LITERAL = "\U0010FFFF"
 
@@ -124,7 +124,7 @@ class Lattice:
         start, end, piece, value = (np.concatenate(x) for x in zip(*found, strict=True))
         # from each unit's end to its start, the total over all ways to go on
         left = unit_end[start] - start
-        order = np.lexsort((start, left))
+        order = np.argsort(left * len(codes) + start)
         total = np.zeros(len(codes) + 1)
         start, end, value, left = start[order], end[order], value[order], left[order]
         steps = np.searchsorted(left, np.arange(1, int(left[-1]) + 2)) if len(left) else np.zeros(1, int)

@@ -50,7 +50,7 @@ def fit(clean: list[str], toxic: list[str], share: float) -> SubwordScorer:
             marks += [label] * len(chosen)
         model = fit_embeddings(learn, np.array(marks), DIMENSIONS)
     model.passage = PASSAGE_WORDS
-    odds = model.log_odds(texts)
+    odds = np.concatenate([model.log_odds(texts[i : i + 50]) for i in range(0, len(texts), 50)])
     # scores are probabilities: a logistic curve through the worst passages' log-odds
     scale, shift = 1.0, 0.0
     center, width = odds.mean(), odds.std() + 1e-9
