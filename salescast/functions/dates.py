@@ -63,6 +63,15 @@ def _parse_day_pattern(t: Column) -> Column:
     return F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(canonical, "yyyy-MM-dd"))
 
 
+def checked(value: Column, text: Column | str) -> Column:
+    """The string or boolean ``value``, unless ``text`` is neither null nor a valid day: that raises
+    an error naming it. Put around a column that a job can't leave out, so the
+    check runs even where the day itself isn't used."""
+    t = F.col(text) if isinstance(text, str) else text
+    error = F.raise_error(F.concat(F.lit("malformed date: '"), t, F.lit("'")))
+    return F.when(t.isNotNull() & parse_day(t).isNull(), error).otherwise(value)
+
+
 def strict_day(text: Column | str) -> Column:
     """Strict day parser: null stays null, and a non-null text that is not a
     valid day raises an error naming the offending value when evaluated."""

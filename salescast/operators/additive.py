@@ -147,13 +147,10 @@ def forecast_one(all_ds: np.ndarray, y_train: np.ndarray,
                          "yearly": yearly_c[out], "weekly": weekly_c[out], "holiday_effect": hol_c[out]})
 
 
-def collect_effects(effect_days: DataFrame, limit: int = 100_000) -> dict[tuple[str, int], set]:
-    """The holiday effect calendar ``(holiday, offset, day)`` as a lookup.
-    It is a fixed, small table; more than ``limit`` rows is an error rather
-    than a silent driver-memory risk."""
-    rows = effect_days.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"holiday calendar exceeds {limit} effect days")
+def collect_effects(effect_days: DataFrame) -> dict[tuple[str, int], set]:
+    """The holiday effect calendar ``(holiday, offset, day)`` as a lookup. Its
+    size is that of a calendar; every holiday is a feature of the model."""
+    rows = effect_days.distinct().collect()
     out: dict[tuple[str, int], set] = {}
     for r in rows:
         out.setdefault((r.holiday, int(r.offset)), set()).add(r.day)

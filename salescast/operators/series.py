@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.operators.weekly import HIERARCHY_LEVELS, exclude_year, sku_weekly_rollup
+from salescast.operators.weekly import HIERARCHY_LEVELS, checked_days, exclude_year, sku_weekly_rollup
 
 REGRESSORS = ["price_unit", "promotion_flag", "delivery_days", "stock_available"]
 
@@ -24,7 +24,9 @@ def series_rollup(daily: DataFrame, exclude: int | None = 2025, strict: bool = T
     stops the job (``strict``), and daily rows of year ``exclude`` removed
     before bucketing."""
     rows = daily.where(F.col("date").isNotNull())
-    if exclude is not None:
+    if strict:
+        rows = checked_days(rows, exclude)
+    elif exclude is not None:
         rows = exclude_year(rows, exclude)
     return sku_weekly_rollup(rows, strict=strict)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.cleaning import nan_to_null
-from salescast.functions.dates import parse_day, season, strict_day, week_ending, year_bounds
+from salescast.functions.dates import checked, parse_day, season, strict_day, week_ending, year_bounds
 from salescast.session import materialize
 
 # Measures averaged per SKU-week (units_sold becomes avg_weekly_sales).
@@ -49,6 +49,14 @@ def exclude_year(daily: DataFrame, year: int = 2025, date_col: str = "date") ->
     return daily.where(c.isNull() | (c < F.lit(lo)) | (c >= F.lit(hi)))
 
 
+def checked_days(daily: DataFrame, exclude: int | None = 2025) -> DataFrame:
+    """Daily rows outside year ``exclude``, after every date was parsed: a
+    malformed one stops the job, also in a row that is left out for its year or
+    its missing SKU."""
+    outside = F.lit(True) if exclude is None else F.coalesce(F.year(parse_day("date")) != exclude, F.lit(True))
+    return daily.withColumn("sku", checked(F.col("sku"), "date")).where(checked(outside, "date"))
+
+
 def first_seen(value: str, day: str = "sale_day") -> Column:
     """Non-null value from the earliest day, ties going to the smallest value."""
     v = F.col(value)

@@ -360,8 +360,9 @@ def regression_model_training(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- extract files
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = tables.table_path(data_dir, "sales_feed_lines")
-    if not os.path.exists(path) and not path.startswith(("s3", "gs:", "abfs", "hdfs")):
+    # asked of Spark, which knows every kind of path that it can read
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, "sales_feed_lines"))
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         raise feed_csv.FeedInputMissing(f"no extract input at {path}")
     return tables.feed_lines(spark, data_dir)
 
@@ -451,15 +452,10 @@ def additive_forecast_accuracy(spark: SparkSession, data_dir: str, n_future: int
 
 # ---------------------------------------------------------------- ARIMA order search
 
-MAX_GRID = 1000
-
-
 def _orders(spark: SparkSession, data_dir: str) -> list[tuple[int, int, int]]:
-    """The (p, d, q) grid from the order table, in (p, d, q) order; a
-    parameter table, checked to stay small before it reaches the driver."""
-    rows = tables.order_grid(spark, data_dir).distinct().orderBy("p", "d", "q").limit(MAX_GRID + 1).collect()
-    if len(rows) > MAX_GRID:
-        raise ValueError(f"order grid has more than {MAX_GRID} rows")
+    """The (p, d, q) grid from the order table, in (p, d, q) order. It is a
+    parameter of the search: each row is a model fitted to every series."""
+    rows = tables.order_grid(spark, data_dir).distinct().orderBy("p", "d", "q").collect()
     return [(r.p, r.d, r.q) for r in rows]
 
 

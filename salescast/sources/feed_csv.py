@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.cleaning import MISSING_TOKENS
-from salescast.functions.dates import parse_day
+from salescast.functions.dates import checked, parse_day
 
 DAILY_COLUMNS = [
     "date", "sku", "brand", "segment", "category", "channel", "region", "pack_type",
@@ -141,11 +141,9 @@ def parse_feed_strict(lines: DataFrame, check: bool = True) -> DataFrame:
     that does not parse fails the job with an error quoting it."""
     if check:
         check_date_column(lines)
-    t = typed_rows(fields_table(lines))
-    date = F.when(F.col("date_text").isNotNull() & F.col("date").isNull(),
-                  F.raise_error(F.concat(F.lit("malformed date: '"), F.col("date_text"), F.lit("'"))).cast("date")
-                  ).otherwise(F.col("date"))
-    return t.select("file_name", "line_no", date.alias("date"), "sku", "units_sold")
+    # in a filter, so that it also runs where the date column isn't read
+    t = typed_rows(fields_table(lines)).where(checked(F.lit(True), "date_text"))
+    return t.select("file_name", "line_no", "date", "sku", "units_sold")
 
 
 def validation_report(lines: DataFrame, required: list[str] | None = None) -> DataFrame:

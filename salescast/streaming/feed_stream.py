@@ -1,10 +1,11 @@
 """Extract files ingested as a restartable stream.
 
-The source is a folder of line files (``file_name, line_no, line``) where
-each arriving file carries whole extract files. Every micro-batch is parsed
-with the batch parser and appended as its own slice; progress in the
-checkpoint plus a reader that keeps one row per (file, line) from the
-latest slice gives each line exactly once, across stops and restarts.
+The source is a folder of line files (``file_name, line_no, line``). An extract
+file's lines may arrive over several micro-batches and in any order, so the
+stream appends them as they are, each micro-batch as its own slice, and they
+are parsed when the table is read, with all headers at hand. Progress in the
+checkpoint, plus a reader that keeps one row per (file, line) from the latest
+slice, gives each line exactly once, across stops and restarts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from salescast.sources import batch_log, feed_csv
 from salescast.sources.tables import FEED_LINES_SCHEMA
 
 KEYS = ["file_name", "line_no"]
-COLUMNS = ["file_name", "line_no", "date", "sku", "units_sold"]
+COLUMNS = feed_csv.OUTPUT_COLUMNS
 
 
 def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -27,12 +28,7 @@ def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir:
     lines = reader.parquet(source_dir)
 
     def one_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rows = feed_csv.parse_feed(batch).select(*COLUMNS)
-            batch_log.write_batch(rows, table_dir, batch_id)
-        finally:
-            batch.unpersist()
+        batch_log.write_batch(batch, table_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -40,5 +36,7 @@ def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir:
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typed daily table: each extract line once, from its latest slice."""
-    return batch_log.read_latest(spark, table_dir, KEYS).select(*COLUMNS)
+    """The typed daily table: each extract line once, whatever batch it came
+    in. Lines whose header hasn't arrived yet, or has no date column, stay
+    stored and show up as soon as a header places them."""
+    return feed_csv.parse_feed(batch_log.read_latest(spark, table_dir, KEYS), check=False)

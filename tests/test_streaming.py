@@ -72,3 +72,15 @@ def test_rollup_stream_counts_rows_arriving_out_of_order(spark, small_dir, tmp_p
         weekly_stream.start_rollup(spark, src + "/*", table, ck).awaitTermination()
     want = weekly.sku_weekly_rollup(tables.daily_sales(spark, small_dir)).select(*weekly_stream.ROLLUP_COLUMNS)
     assert_same(spark_rows(weekly_stream.read_rollup(spark, table)), spark_rows(want), rel=1e-9)
+
+
+def test_feed_stream_waits_for_a_late_header(spark, tmp_path):
+    # a made-up extract file whose header comes last
+    lines = [("f.csv", 1, "units_sold,date,sku"), ("f.csv", 2, "5,2024-03-04,A"), ("f.csv", 3, "6,2024-03-05,B"), ("bad.csv", 1, "sku"), ("bad.csv", 2, "C")]
+    src, table, ck = (str(tmp_path / n) for n in ("src", "table", "ck"))
+    seen = []
+    for part in ([lines[1]], [lines[2], *lines[3:]], [lines[0]]):
+        spark.createDataFrame(part, "file_name string, line_no bigint, line string").write.mode("append").parquet(src)
+        feed_stream.start(spark, src, table, ck).awaitTermination()
+        seen.append(sorted((r.sku, r.units_sold) for r in feed_stream.read_table(spark, table).collect()))
+    assert seen == [[], [], [("A", 5.0), ("B", 6.0)]]
