@@ -14,6 +14,7 @@ built once for each distinct word of a portion of texts.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.letters import ngram_hashes, portions
+from salescast.llm.letters import portions
 from salescast.session import ship_package
 
 SPACE = "▁"
 _UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Hashes, ids and log-probabilities of no pieces.
+_NONE = np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1)
 #: Power to which pieces' probabilities are raised; below 1, samples vary more.
 SMOOTHING = 0.5
 #: A set of segmentations less likely than another by this power of e never has the higher draw.
@@ -74,8 +77,9 @@ class Vocabulary:
         lengths = {}
         for n in sorted({len(pieces[i]) for i in plain}):
             own = [(k, i) for k, i in enumerate(plain) if len(pieces[i]) == n]
-            codes = np.frombuffer("".join(pieces[i] for _, i in own).encode("utf-32-le"), np.uint32)
-            hashes = ngram_hashes(codes, n)[n][n - 1 :: n]
+            hashes = np.zeros(len(own), np.uint64)
+            for codes in np.frombuffer("".join(pieces[i] for _, i in own).encode("utf-32-le"), np.uint32).reshape(-1, n).T:
+                hashes = (hashes + codes) * _GOLDEN
             order = np.argsort(hashes)
             lengths[n] = hashes[order], np.array([i for _, i in own], np.int32)[order], np.log(weight / weight.sum())[[k for k, _ in own]][order]
         return cls(pieces, lengths, of_byte)
@@ -93,6 +97,33 @@ class Vocabulary:
         return b"".join([written[i] for i in ids])[1:].decode()
 
 
+def _fitting(codes: np.ndarray, unit_end: np.ndarray, vocabulary: Vocabulary) -> list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """(places, length, ids, log-probabilities) of the pieces of each length
+    that start at a place and don't reach beyond its unit. A character without
+    a piece is spelt in bytes: its negative code point stands for their ids."""
+    found = []
+    place, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+    for n in range(1, max(vocabulary.lengths) + 1):
+        fits = place + n <= unit_end[place]
+        place, hashes = place[fits], hashes[fits]
+        hashes = (hashes + codes[place + n - 1]) * _GOLDEN
+        keys, ids, value = vocabulary.lengths.get(n, _NONE)
+        maybe = np.zeros(1 << 18, bool)  # most places start no piece of this length
+        maybe[keys >> np.uint64(46)] = True
+        likely = np.flatnonzero(maybe[hashes >> np.uint64(46)])
+        at = np.minimum(np.searchsorted(keys, hashes[likely]), len(keys) - 1)
+        hit = keys[at] == hashes[likely]
+        found.append((place[likely[hit]], n, ids[at[hit]], value[at[hit]]))
+        if n == 1:
+            single = np.ones(len(codes), bool)
+            single[found[0][0]] = False
+            spelt = np.flatnonzero(single)
+            code = codes[spelt].astype(np.int64)
+            size = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
+            found.append((spelt, 1, -code.astype(np.int32) - 1, -12.0 * size))
+    return found
+
+
 class Lattice:
     """All pieces that fit into some units of text, as edges ordered by where
     they start, each with its probability among those that start there."""
@@ -101,42 +132,30 @@ class Lattice:
         size = np.fromiter(map(len, units), np.int64, len(units))
         codes = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)
         border = np.concatenate(([0], np.cumsum(size)))
-        self.first, unit_end = border[:-1], np.repeat(border[1:], size)
-        self.codes, self.unit_end = codes, unit_end
-        hashes = ngram_hashes(codes, max(vocabulary.lengths))
-        single = np.ones(len(codes), bool)
-        found = []
-        for n, (keys, ids, value) in vocabulary.lengths.items():
-            maybe = np.zeros(1 << 20, bool)  # most places start no piece of this length
-            maybe[keys >> np.uint64(44)] = True
-            start = np.flatnonzero(maybe[hashes[n][n - 1 :] >> np.uint64(44)])
-            start = start[start + n <= unit_end[start]]
-            wanted = hashes[n][start + n - 1]
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = keys[at] == wanted
-            found.append((start[hit], start[hit] + n, ids[at[hit]], value[at[hit]]))
-            if n == 1:
-                single[start[hit]] = False
-        spelt = np.flatnonzero(single)  # in bytes: the negative code point stands for their ids
-        code = codes[spelt].astype(np.int64)
-        number = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
-        found.append((spelt, spelt + 1, -code.astype(np.int32) - 1, -12.0 * number))
-        start, end, piece, value = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.first, self.unit_end = border[:-1], np.repeat(border[1:], size)
+        found = _fitting(codes, self.unit_end, vocabulary)
+        number = np.bincount(np.concatenate([start for start, *_ in found]), minlength=len(codes))
+        self.edges = np.concatenate(([0], np.cumsum(number)))
+        self.start = np.repeat(np.arange(len(codes)), number)
+        self.end, self.piece, value = np.empty_like(self.start), np.empty(len(self.start), np.int32), np.empty(len(self.start))
+        free = self.edges[:-1].copy()
+        for start, length, piece, weight in found:
+            slot = free[start]
+            self.end[slot], self.piece[slot], value[slot] = start + length, piece, weight
+            free[start] += 1
+        closes = self.end == self.unit_end[self.start]
         # from each unit's end to its start, the total over all ways to go on
-        left = unit_end[start] - start
-        order = np.argsort(left * len(codes) + start)
+        left = (self.unit_end - np.arange(len(codes)))[self.start]
+        longest = int(size.max(initial=0))
+        order = np.argsort(left.astype(np.uint16 if longest < 1 << 16 else np.int64), kind="stable")
+        steps = np.concatenate(([0], np.cumsum(np.bincount(left, minlength=longest + 1)[1:])))
         total = np.zeros(len(codes) + 1)
-        start, end, value, left = start[order], end[order], value[order], left[order]
-        steps = np.searchsorted(left, np.arange(1, int(left[-1]) + 2)) if len(left) else np.zeros(1, int)
         for a, b in zip(steps[:-1], steps[1:], strict=True):
-            onward = value[a:b] + np.where(end[a:b] == unit_end[start[a:b]], 0.0, total[end[a:b]])
-            group = np.flatnonzero(np.concatenate(([True], start[a + 1 : b] != start[a : b - 1])))
-            total[start[a:b][group]] = np.logaddexp.reduceat(onward, group)
-        share = value + np.where(end == unit_end[start], 0.0, total[end]) - total[start]
-        order = np.argsort(start, kind="stable"), order
-        self.start, self.end, self.log_share = start[order[0]], end[order[0]], np.minimum(share[order[0]], 0.0)
-        self.piece = piece[order[1]][order[0]]
-        self.edges = np.searchsorted(self.start, np.arange(len(codes) + 1))
+            edge = order[a:b]
+            start = self.start[edge]
+            group = np.flatnonzero(np.concatenate(([True], start[1:] != start[:-1])))
+            total[start[group]] = np.logaddexp.reduceat(value[edge] + np.where(closes[edge], 0.0, total[self.end[edge]]), group)
+        self.log_share = np.minimum(value + np.where(closes, 0.0, total[self.end]) - total[self.start], 0.0)
         self.until = np.cumsum(np.exp(self.log_share))
         self.before = np.concatenate(([0.0], self.until))[self.edges[:-1]]
         self.last = np.append(self.start[1:] != self.start[:-1], True) if len(self.start) else np.empty(0, bool)
@@ -174,7 +193,7 @@ class _Way:
 
     edges: np.ndarray
     units: np.ndarray
-    value: float
+    log_probability: float
     rest: np.ndarray
     taken: dict[int, list[int]]
 
@@ -201,7 +220,7 @@ def _search(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], seed:
         places = np.arange(branch, near).astype(np.uint64) * _GOLDEN + _number(seed + 7919 * (len(ways) + 1))
         draw = mass - np.log(-np.log(_uniform(places)))
         rest[branch:] = np.where(others, -np.logaddexp(-value, -draw), -np.inf)  # a draw given that it is below the whole's
-        ways.append(_Way(edges, units, value, rest, {branch: taken} if taken else {}))
+        ways.append(_Way(edges, units, float(share.sum()), rest, {branch: taken} if taken else {}))
 
     add(*fresh[0], value, 0, [])
     while True:
@@ -213,7 +232,7 @@ def _search(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], seed:
         way.rest[at] = -np.inf
         taken = [*way.taken.get(at, []), int(way.edges[at])]
         place, unit = lattice.start[way.edges[at]], way.units[at]
-        free = np.setdiff1d(np.arange(lattice.edges[place], lattice.edges[place + 1]), taken)
+        free = np.array([e for e in range(lattice.edges[place], lattice.edges[place + 1]) if e not in taken])
         share = np.cumsum(np.exp(lattice.log_share[free]))
         chance = _uniform(_number(seed + 104729 * len(ways)) + np.arange(1 + int(lattice.unit_end[place] - place)).astype(np.uint64) * _GOLDEN)
         path = [int(free[min(np.searchsorted(share, chance[0] * share[-1]), len(free) - 1)])]
@@ -224,7 +243,7 @@ def _search(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], seed:
         add(np.concatenate((way.edges[:at], path, edges[after:])), np.concatenate((way.units[:at], np.full(len(path), unit), units[after:])), value, at, taken)
     out = []
     for w in ways:
-        chance = float(lattice.log_share[w.edges].sum())
+        chance = w.log_probability
         out.append((w.edges, chance, 1.0 if value == -np.inf else float(-np.expm1(-np.exp(min(chance - value, 700.0))))))
     return out
 
@@ -232,11 +251,13 @@ def _search(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], seed:
 def segment(texts: list[str | None], seeds: list[int], vocabulary: Vocabulary, count: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(text, sample, piece ids, log-probability, inclusion score) of ``count``
     distinct segmentations of each text, or all if there are fewer."""
-    known: dict[str, int] = {}
-    units = [[known.setdefault(u, len(known)) for u in _UNITS.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE))] if t else [] for t in texts]
+    known: defaultdict[str, int] = defaultdict()
+    known.default_factory = known.__len__  # a new word gets the next number
+    words = (_UNITS.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) if t else [] for t in texts)
+    units = [np.fromiter(map(known.__getitem__, found), np.int64, len(found)) for found in words]
     lattice = Lattice(list(known), vocabulary)
     size = np.fromiter(map(len, units), np.int64, len(units))
-    flat = np.fromiter((u for us in units for u in us), np.int64, int(size.sum()))
+    flat = np.concatenate([np.empty(0, np.int64), *units])
     first = np.concatenate(([0], np.cumsum(size)))
     inside = np.arange(len(flat)) - np.repeat(first[:-1], size)
     key = np.repeat(np.array([_number(s) for s in seeds], np.uint64), size) + inside.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
