@@ -1,10 +1,10 @@
 """Encoding, correlation pruning and scaling of the modelling rows.
 
-The fitted state is small and explicit: a vocabulary of categorical levels,
-a list of kept features, and a mean and deviation per kept feature. The
-state is a table, so it can be written, reloaded and applied to new rows.
-Only these summaries (bounded by the number of features, not the number of
-rows) ever reach the driver.
+The fitted state is a table: one row per feature with its level, whether the
+pruning keeps it, its mean and its deviation. It can be written, reloaded and
+applied to new rows. An indicator's mean, deviation and correlations follow from
+how often its level occurs, alone and together with others, so the state comes
+from ordinary grouped counts, whatever the number of levels.
 """
 
 from __future__ import annotations
@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescast.operators.history import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from salescast.session import materialize
 
-# Largest vocabulary accepted: the pruning's Pearson matrix is k x k doubles
-# on the driver, so 2,000 levels keep it near 32 MB.
-MAX_LEVELS = 2_000
 LABEL_COLUMNS = ["brand", "segment", "category", "channel", "region", "pack_type"]
 
 
-class TooManyLevels(ValueError):
-    """A categorical column has more levels than the encoder accepts."""
-
-
 def _long_levels(rows: DataFrame, columns: list[str]) -> DataFrame:
     return (rows.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("col_idx"), F.lit(c).alias("source_col"), F.col(c).cast("string").alias("level"))
@@ -34,22 +28,27 @@ def _long_levels(rows: DataFrame, columns: list[str]) -> DataFrame:
         .select("v.*").where(F.col("level").isNotNull()).distinct())
 
 
-def category_vocabulary(rows: DataFrame, columns: list[str] | None = None,
-                        max_levels: int = MAX_LEVELS) -> DataFrame:
+def _numbered(levels: DataFrame) -> DataFrame:
+    """Adds ``position``: 1, 2, ... column by column, levels in code-point
+    order. Levels are ranked within their column, after all earlier columns'."""
+    sizes = levels.groupBy("col_idx").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.orderBy("col_idx").rowsBetween(Window.unboundedPreceding, -1)  # one row per column
+    offsets = sizes.select("col_idx", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    rank = F.row_number().over(Window.partitionBy("col_idx").orderBy("level"))
+    return (levels.withColumn("_rank", rank).join(F.broadcast(offsets), "col_idx")
+            .withColumn("position", (F.col("_rank") + F.col("offset")).cast("int")).drop("_rank", "offset"))
+
+
+def _feature_name() -> Column:
+    return F.concat(F.col("source_col"), F.lit("_"), F.col("level"))
+
+
+def category_vocabulary(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (source column, level): levels sorted in code-point
     order within a column, ``position`` numbering all levels column by
-    column, ``feature`` = ``<column>_<level>``. The distinct levels are a
-    bounded table; more than ``max_levels`` of them is an error."""
-    columns = columns or CATEGORICAL_FEATURES
-    levels = _long_levels(rows, columns).cache()
-    n = levels.count()
-    if n > max_levels:
-        levels.unpersist()
-        raise TooManyLevels(f"{n} categorical levels exceed the limit of {max_levels}")
-    order = Window.orderBy("col_idx", "level")
-    return levels.select(
-        F.row_number().over(order).cast("int").alias("position"), "source_col", "level",
-        F.concat(F.col("source_col"), F.lit("_"), F.col("level")).alias("feature"))
+    column, ``feature`` = ``<column>_<level>``."""
+    levels = _numbered(_long_levels(rows, columns or CATEGORICAL_FEATURES))
+    return levels.select("position", "source_col", "level", _feature_name().alias("feature"))
 
 
 def label_codes(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -61,32 +60,15 @@ def label_codes(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return levels.select("source_col", F.col("level").alias("value"), rank.cast("int").alias("code"))
 
 
-def collect_levels(rows: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """The sorted distinct non-null values of one column, checked against
-    ``max_levels`` before they are brought to the driver."""
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    got = values.orderBy(column).limit(max_levels + 1).collect()
-    if len(got) > max_levels:
-        raise TooManyLevels(f"{column} has more than {max_levels} levels")
-    return [r[0] for r in got]
-
-
-def dummies_long(rows: DataFrame, column: str, key: list[str], levels: list[str]) -> DataFrame:
-    """Boolean indicator per row and level in long form; a null value gives
-    false for every level. Each row is expanded by the known level list, so
-    no join with the level table is needed."""
-    lv = F.explode(F.array(*[F.lit(v) for v in levels])).alias("level")
-    return (rows.select(*key, F.col(column).alias("_v"), lv)
+def dummies_long(rows: DataFrame, column: str, key: list[str]) -> DataFrame:
+    """Boolean indicator per row and level of ``column`` in long form; a null
+    value gives false for every level."""
+    levels = rows.where(F.col(column).isNotNull()).agg(F.collect_set(column).alias("levels"))
+    return (rows.select(*key, F.col(column).alias("_v"), levels.scalar().alias("_levels"))
+            .select(*key, "_v", F.explode("_levels").alias("level"))
             .select(*key, "level", F.coalesce(F.col("_v") == F.col("level"), F.lit(False)).alias("flag")))
 
 
-def indicator_columns(vocabulary: list[tuple[str, str, str]]) -> list[Column]:
-    """0/1 indicator expressions for (source_col, level, feature) triples;
-    values outside the vocabulary give all zeros."""
-    return [F.when(F.col(src) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(feat)
-            for src, level, feat in vocabulary]
-
-
 def correlation_matrix(rows: DataFrame, features: list[str] | list[Column], names: list[str]) -> list[list[float]]:
     """Pearson correlation matrix of the given feature expressions, as a
     k x k list. MLlib aggregates the Gramian across partitions; constant
@@ -125,62 +107,6 @@ def prune_decisions(names: list[str], matrix: list[list[float]], threshold: floa
     return kept
 
 
-def vocabulary_triples(vocabulary: DataFrame) -> list[tuple[str, str, str]]:
-    """The fitted vocabulary in position order; its size is bounded by the
-    level limit of :func:`category_vocabulary`."""
-    return [(r.source_col, r.level, r.feature)
-            for r in vocabulary.orderBy("position").select("source_col", "level", "feature").collect()]
-
-
-def correlated_feature_pruning(rows: DataFrame, vocabulary: DataFrame, threshold: float = 0.8,
-                               numerics: list[str] | None = None) -> DataFrame:
-    """``(position, feature, kept)`` over the encoded feature order:
-    indicators by vocabulary position, then the numerics."""
-    numerics = numerics or NUMERIC_FEATURES
-    triples = vocabulary_triples(vocabulary)
-    names = [t[2] for t in triples] + numerics
-    exprs = indicator_columns(triples) + [F.col(c).cast("double") for c in numerics]
-    matrix = correlation_matrix(rows, exprs, names)
-    kept = prune_decisions(names, matrix, threshold)
-    schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
-                           T.StructField("kept", T.BooleanType())])
-    return rows.sparkSession.createDataFrame(
-        [(i + 1, n, k) for i, (n, k) in enumerate(zip(names, kept))], schema)
-
-
-def feature_expressions(vocabulary: DataFrame, numerics: list[str] | None = None) -> dict[str, Column]:
-    """Name -> expression for every encoded feature, in feature order."""
-    numerics = numerics or NUMERIC_FEATURES
-    triples = vocabulary_triples(vocabulary)
-    out = {t[2]: c for t, c in zip(triples, indicator_columns(triples))}
-    out.update({c: F.col(c).cast("double").alias(c) for c in numerics})
-    return out
-
-
-def standard_scale_stats(rows: DataFrame, kept: list[str], expressions: dict[str, Column]) -> DataFrame:
-    """Mean and population standard deviation of every kept feature, from
-    one aggregation pass, in long form ``(feature, mean, std)``."""
-    aggs = []
-    for i, name in enumerate(kept):
-        e = expressions[name]
-        aggs += [F.avg(e).alias(f"m{i}"), F.stddev_pop(e).alias(f"s{i}")]
-    wide = rows.agg(*aggs)
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("feature"), F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"))
-        for i, name in enumerate(kept)])).alias("s")).select("s.*")
-
-
-def column_names(features: list[str], positions: list[int]) -> list[str]:
-    """Column names for the wide feature table. Levels that differ only in
-    case ('Alvora', 'ALVORA') would give names that collide under Spark's
-    case-insensitive resolution, so colliding names get their position as a
-    suffix; all other names stay as they are."""
-    seen: dict[str, int] = {}
-    for f in features:
-        seen[f.lower()] = seen.get(f.lower(), 0) + 1
-    return [f if seen[f.lower()] == 1 else f"{f}__{p}" for f, p in zip(features, positions)]
-
-
 STATE_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
     T.StructField("column", T.StringType()), T.StructField("source_col", T.StringType()),
@@ -189,26 +115,95 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def fit_feature_state(rows: DataFrame, threshold: float = 0.8) -> DataFrame:
+def _correlated_levels(combinations: DataFrame, levels: DataFrame, columns: list[str], total: int, threshold: float) -> DataFrame:
+    """``node`` (column number, level) of every indicator whose correlation with
+    an earlier one is above ``threshold`` in size.
+
+    Levels that occur together are counted. Two that never do correlate
+    negatively, and above the threshold only if one of them is in a large part
+    of the rows; each column has at most a few such levels."""
+    nodes = [F.struct(F.lit(i).alias("col_idx"), F.col(c).alias("level")) for i, c in enumerate(columns)]
+    pairs = [F.struct(a.alias("early"), b.alias("late")) for i, a in enumerate(nodes) for b in nodes[i + 1:]]
+    empty = F.lit(None).cast(T.ArrayType(T.StructType([T.StructField(x, levels.schema["node"].dataType) for x in ("early", "late")])))
+    together = (combinations.select(F.explode(F.array(*pairs) if pairs else empty).alias("pair"), "rows").select("pair.*", "rows")
+                .where(F.col("early.level").isNotNull() & F.col("late.level").isNotNull()))
+    often = levels.where((F.col("rows") < total) & (F.col("rows") > threshold * (total - F.col("rows")))).select("node").collect()
+    for other in (F.struct(F.lit(r.node.col_idx).alias("col_idx"), F.lit(r.node.level).alias("level")) for r in often):
+        apart = levels.where(F.col("node") != other).select(
+            F.least("node", other).alias("early"), F.greatest("node", other).alias("late"), F.lit(0).cast("long").alias("rows"))
+        together = together.unionByName(apart)
+    both = together.groupBy("early", "late").agg((F.sum("rows") / total).alias("both"))
+    for side in ("early", "late"):
+        share = levels.where(F.col("rows") < total).select(F.col("node").alias(side), (F.col("rows") / total).alias(f"{side}_share"))
+        both = both.join(share, side)
+    a, b = F.col("early_share"), F.col("late_share")
+    r = (F.col("both") - a * b) / F.sqrt(a * (1 - a) * b * (1 - b))
+    return both.where(F.abs(r) > threshold).select(F.col("late").alias("node")).distinct()
+
+
+def fit_feature_state(rows: DataFrame, threshold: float = 0.8, columns: list[str] | None = None,
+                      numerics: list[str] | None = None) -> DataFrame:
     """Fits vocabulary, pruning and scaling on ``rows`` and returns them as
     one state table ``(position, feature, column, source_col, level, kept,
-    mean, scale)``; ``column`` is the feature's name in the wide table and
-    ``scale`` the population deviation (0 for a constant). The state has one
-    row per feature, bounded by the level limit."""
-    vocab = category_vocabulary(rows).cache()
-    triples = vocabulary_triples(vocab)
-    decisions = sorted(correlated_feature_pruning(rows, vocab, threshold).collect(), key=lambda r: r.position)
-    kept = [r.feature for r in decisions if r.kept]
-    stats = {r.feature: (r.mean, r.std) for r in standard_scale_stats(rows, kept, feature_expressions(vocab)).collect()}
-    meta = {feat: (src, level) for src, level, feat in triples}
-    names = column_names([r.feature for r in decisions], [r.position for r in decisions])
-    data = []
-    for r, col in zip(decisions, names):
-        src, level = meta.get(r.feature, (None, None))
-        mean, std = stats.get(r.feature, (None, None))
-        data.append((r.position, r.feature, col, src, level, r.kept, mean, std))
-    vocab.unpersist()
-    return rows.sparkSession.createDataFrame(data, STATE_SCHEMA)
+    mean, scale)``: indicators by vocabulary position, then the numerics.
+
+    ``kept`` is false where some earlier feature, kept or not, correlates above
+    ``threshold`` in size; a constant never drops a feature. ``column`` is the
+    feature's name in a wide table: names that differ only in case, which Spark
+    takes for equal, get their position as a suffix. ``scale`` is the population
+    deviation (0 for a constant)."""
+    columns, numerics = columns or CATEGORICAL_FEATURES, numerics or NUMERIC_FEATURES
+    value = {c: F.col(c).cast("double") for c in numerics}
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), *[f(v).alias(f"{k}{i}") for i, v in enumerate(value.values())
+                                                      for k, f in (("mean", F.avg), ("scale", F.stddev_pop))]).first()
+    total = stats["n"]
+    scaled = [F.sum((v - stats[f"mean{i}"]) / stats[f"scale{i}"] if stats[f"scale{i}"] else F.lit(0.0)).alias(f"sum{i}")
+              for i, v in enumerate(value.values())]
+    combinations = materialize(rows.groupBy(*[F.col(c).cast("string").alias(c) for c in columns]).agg(F.count(F.lit(1)).alias("rows"), *scaled))
+    sums = [f"sum{i}" for i in range(len(numerics))]
+    nodes = F.explode(F.array(*[F.struct(F.lit(i).alias("col_idx"), F.col(c).alias("level")) for i, c in enumerate(columns)]))
+    levels = materialize(combinations.select(nodes.alias("node"), "rows", *sums).where("node.level IS NOT NULL")
+                         .groupBy("node").agg(*[F.sum(c).alias(c) for c in ["rows", *sums]]))
+    share = F.col("rows") / F.lit(max(total, 1))
+    deviation = F.sqrt(share * (1 - share))
+
+    dropped = _correlated_levels(combinations, levels, columns, total, threshold).withColumn("kept", F.lit(False))
+    names = F.array(*[F.lit(c) for c in columns])
+    indicators = (_numbered(levels.select("node", "node.*", share.alias("mean"), deviation.alias("scale"))).join(dropped, "node", "left")
+                  .withColumn("source_col", F.get(names, F.col("col_idx")))
+                  .select("position", _feature_name().alias("feature"), "source_col", "level",
+                          F.coalesce("kept", F.lit(True)).alias("kept"), "mean", "scale"))
+
+    highest = levels.where(F.col("rows") < total).agg(*[F.max(F.abs(F.col(c) / total / deviation)).alias(c) for c in sums]).first()
+    by_numerics = prune_decisions(numerics, correlation_matrix(rows, numerics, numerics), threshold) if total else [True] * len(numerics)
+    first = levels.count() + 1
+    plain = rows.sparkSession.createDataFrame(
+        [(first + i, c, None, None, by_numerics[i] and not (highest[f"sum{i}"] or 0.0) > threshold, stats[f"mean{i}"], stats[f"scale{i}"])
+         for i, c in enumerate(numerics)], T.StructType([f for f in STATE_SCHEMA if f.name != "column"]))
+    alike = F.count(F.lit(1)).over(Window.partitionBy(F.lower("feature")))
+    column = F.when(alike > 1, F.concat_ws("__", "feature", "position")).otherwise(F.col("feature"))
+    return indicators.unionByName(plain).withColumn("column", column).select(*STATE_SCHEMA.names)
+
+
+def scaled_features(rows: DataFrame, state: DataFrame, keys: list[str], target: str = "avg_weekly_sales") -> DataFrame:
+    """``(keys..., features, target)``: the values of all kept features by
+    position as one array, scaled as (x - mean) / scale, 0 where scale is 0. A
+    level that the state lacks has 0 in all indicators before scaling."""
+    sources = [r[0] for r in state.where("source_col IS NOT NULL").select("source_col").distinct().collect()]
+    numerics = [r[0] for r in state.where("source_col IS NULL").select("feature").collect()]
+    place = F.array_position(F.array(*[F.lit(c) for c in sources + numerics]), F.coalesce("source_col", "feature")) - 1
+    kept = state.where("kept").select(F.struct("position", place.cast("int").alias("place"), "level", "mean", "scale").alias("f"))
+    texts = F.array(*[F.col(c).cast("string") for c in sources])
+    numbers = F.array(*[F.lit(0.0) for _ in sources], *[F.col(c).cast("double") for c in numerics])
+
+    def scaled(f: Column) -> Column:
+        hot = F.coalesce(F.get(F.col("_texts"), f["place"]) == f["level"], F.lit(False)).cast("double")
+        x = F.when(f["level"].isNotNull(), hot).otherwise(F.get(F.col("_numbers"), f["place"]))
+        return F.when(f["scale"] == 0, 0.0).otherwise((x - f["mean"]) / f["scale"])
+
+    return (rows.select(*keys, texts.alias("_texts"), numbers.alias("_numbers"), F.col(target),
+                        kept.agg(F.array_sort(F.collect_list("f"))).scalar().alias("_kept"))
+            .select(*keys, F.transform("_kept", scaled).alias("features"), target))
 
 
 def transform_features(rows: DataFrame, state: DataFrame, keys: list[str] | None = None,

@@ -248,9 +248,8 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boolean indicator per SKU-week and region level, in long form."""
-    rollup = sku_weekly_rollup(spark, data_dir).select("sku", "date", "region").cache()
-    levels = encoding.collect_levels(rollup, "region")
-    return encoding.dummies_long(rollup, "region", ["sku", "date"], levels)
+    rollup = materialize(sku_weekly_rollup(spark, data_dir).select("sku", "date", "region"))
+    return encoding.dummies_long(rollup, "region", ["sku", "date"])
 
 
 def numeric_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,17 +259,14 @@ def numeric_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encoded features survive pruning at |r| > 0.8 against every earlier feature."""
-    rows = materialized_modelling_rows(spark, data_dir)
-    return encoding.correlated_feature_pruning(rows, encoding.category_vocabulary(rows))
+    state = encoding.fit_feature_state(materialized_modelling_rows(spark, data_dir))
+    return state.select("position", "feature", "kept")
 
 
 def standard_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of every feature kept by the pruning."""
-    rows = materialized_modelling_rows(spark, data_dir)
-    vocab = encoding.category_vocabulary(rows).cache()
-    pruning = encoding.correlated_feature_pruning(rows, vocab)
-    kept = [r.feature for r in pruning.where("kept").orderBy("position").collect()]
-    return encoding.standard_scale_stats(rows, kept, encoding.feature_expressions(vocab))
+    state = encoding.fit_feature_state(materialized_modelling_rows(spark, data_dir))
+    return state.where("kept").select("feature", "mean", F.col("scale").alias("std"))
 
 
 def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

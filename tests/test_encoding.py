@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import encoding
@@ -13,9 +12,33 @@ def test_pruning_worked_example(spark):
     assert np.isclose(m[0][1], 0.9) and np.isclose(m[1][2], 0.9) and np.isclose(m[0][2], 0.7)
     assert np.isnan(m[0][3])
     assert encoding.prune_decisions(names, m) == [True, False, False, True]
-    stats = {r.feature: (r.mean, r.std) for r in encoding.standard_scale_stats(
-        df, ["a", "k"], {"a": F.col("a"), "k": F.col("k")}).collect()}
-    assert np.allclose(stats["a"], (3.0, 1.414214), atol=1e-6) and stats["k"] == (7.0, 0.0)
+    state = encoding.fit_feature_state(df.withColumn("season", F.lit("x")), columns=["season"], numerics=names).collect()
+    assert [(r.feature, r.kept) for r in sorted(state)] == [("season_x", True), ("a", True), ("b", False), ("c", False), ("k", True)]
+    stats = {r.feature: (r.mean, r.scale) for r in state}
+    assert np.allclose(stats["a"], (3.0, 1.414214), atol=1e-6) and stats["k"] == (7.0, 0.0) and stats["season_x"] == (1.0, 0.0)
+
+
+def test_pruning_agrees_with_the_whole_matrix(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        a = rng.choice(["p", "q", "r"], p=[0.9, 0.08, 0.02])
+        b = {"p": "u", "q": "v", "r": "v"}[a] if rng.random() < 0.98 else "w"
+        rows.append((str(a), b, None if i % 50 == 0 else ("on" if i % 2 else "off"), float(a == "q") + rng.normal() / 20, float(i), 2.0 * i))
+    df = spark.createDataFrame(rows, "a string, b string, c string, x double, y double, z double")
+    state = sorted(encoding.fit_feature_state(df, columns=["a", "b", "c"], numerics=["x", "y", "z"]).collect())
+    values = np.array([[float(r["abc".index(s.source_col)] == s.level) if s.level else r["abcxyz".index(s.feature)] for s in state] for r in rows])
+    assert [s.kept for s in state] == encoding.prune_decisions([s.feature for s in state], np.corrcoef(values.T).tolist())
+    assert np.allclose([s.mean for s in state], values.mean(0)) and np.allclose([s.scale for s in state], values.std(0))
+    arrays = encoding.scaled_features(df, spark.createDataFrame(state, encoding.STATE_SCHEMA), ["y"], "z").orderBy("y").collect()
+    kept = [s.kept for s in state]
+    assert np.allclose([r.features for r in arrays], ((values - values.mean(0)) / values.std(0))[:, kept])
+
+
+def test_many_levels(spark):
+    df = spark.range(10_000).selectExpr("concat('b', id % 5000) brand", "if(id % 2 = 0, 'x', 'y') season", "cast(id as double) price_unit")
+    state = encoding.fit_feature_state(df, columns=["brand", "season"], numerics=["price_unit"])
+    assert state.count() == 5003 and [r.feature for r in state.where("not kept").collect()] == ["season_y"]
 
 
 def test_vocabulary_order_and_unseen_levels(spark):
@@ -23,8 +46,6 @@ def test_vocabulary_order_and_unseen_levels(spark):
     v = encoding.category_vocabulary(df, ["brand", "season"]).orderBy("position").collect()
     assert [(r.position, r.feature) for r in v] == [(1, "brand_B"), (2, "brand_b"), (3, "brand_b "), (4, "season_x"),
                                                     (5, "season_y")]
-    with pytest.raises(encoding.TooManyLevels):
-        encoding.category_vocabulary(df, ["brand"], max_levels=2)
 
 
 def test_transform_with_fitted_state(spark):
@@ -56,21 +77,20 @@ def test_label_codes_and_dummies(spark):
                                "sku string, channel string")
     codes = {r.value: r.code for r in encoding.label_codes(df, ["channel"]).collect()}
     assert codes == {"Online": 0, "online": 1, "retail": 2}
-    levels = encoding.collect_levels(df, "channel")
-    d = encoding.dummies_long(df, "channel", ["sku"], levels)
+    d = encoding.dummies_long(df, "channel", ["sku"])
     flags = {(r.sku, r.level): r.flag for r in d.collect()}
     assert sum(flags.values()) == 3 and not any(v for (s, _), v in flags.items() if s == "k3")
 
 
 def test_case_variant_levels_get_distinct_columns(spark, tmp_path):
-    assert encoding.column_names(["brand_Alvora", "brand_ALVORA", "season_Fall"], [1, 2, 3]) == \
-        ["brand_Alvora__1", "brand_ALVORA__2", "season_Fall"]
     rows = spark.createDataFrame(
         [(b, s, float(i), float(i % 3), float(i)) for i, (b, s) in
          enumerate([("Alvora", "Fall"), ("ALVORA", "Winter"), ("Alvora ", "Fall"), ("Sola", "Spring")] * 5)],
         "brand string, season string, price_unit double, lag_1 double, avg_weekly_sales double")
     vocab = encoding.category_vocabulary(rows, ["brand", "season"])
     assert vocab.count() == 7
+    fitted = encoding.fit_feature_state(rows, columns=["brand", "season"], numerics=["price_unit"]).orderBy("position").collect()
+    assert [r.column for r in fitted][:3] == ["brand_ALVORA__1", "brand_Alvora__2", "brand_Alvora "]
     out = encoding.transform_features(rows, spark.createDataFrame(
         [(1, "brand_ALVORA", "brand_ALVORA__1", "brand", "ALVORA", True, 0.0, 1.0),
          (2, "brand_Alvora", "brand_Alvora__2", "brand", "Alvora", True, 0.0, 1.0)], encoding.STATE_SCHEMA))
