@@ -145,6 +145,22 @@ def ar1_forecast(params: DataFrame, key: list[str] | None = None, horizon: int =
             .select(*key, (F.col("_i") + 1).alias("h"), "yhat"))
 
 
+def best_model_forecast(series: DataFrame, board: DataFrame, key: list[str] | None = None, horizon: int = 50) -> DataFrame:
+    """``(key..., ds, step, model, yhat)``: the ``horizon`` weeks after each
+    series' end, by the model that ``board`` marks as its best, refitted on the
+    whole series. All three orders are the recursion a + b y: a random walk has
+    a = 0 and b = 1, a mean has b = 0."""
+    key = key or ["series_id"]
+    whole = series.groupBy(*key).agg(F.max("ds").alias("last_ds"), F.avg("y").alias("mean_y"))
+    fits = ar1_parameters(series, key, fraction=1.0).join(whole, key)
+    best = board.where("is_best").select(*key, "model").join(fits, key)
+    ar, walk = F.col("model") == "arima_1_0_0", F.col("model") == "arima_0_1_0"
+    params = (best.withColumn("slope", F.when(ar, F.col("slope")).when(walk, 1.0).otherwise(0.0))
+              .withColumn("intercept", F.when(ar, F.col("intercept")).when(walk, 0.0).otherwise(F.col("mean_y"))))
+    return ar1_forecast(params, [*key, "last_ds", "model"], horizon).select(
+        *key, F.date_add("last_ds", (7 * F.col("h")).cast("int")).alias("ds"), F.col("h").alias("step"), "model", "yhat")
+
+
 def residual_interval(predictions: DataFrame, key: list[str] | None = None,
                       lower: float = 0.1, upper: float = 0.9, accuracy: int = 10000) -> DataFrame:
     """Approximate residual quantiles per series, a forecast band of

@@ -83,6 +83,14 @@ def leak_free_lag_features(panel: DataFrame, level_tables: dict[str, DataFrame],
         *[F.coalesce(F.col(f"prev_{lv}_avg"), F.lit(0.0)).alias(f"prev_{lv}_avg") for lv in levels])
 
 
+def with_coming_week(panel: DataFrame) -> DataFrame:
+    """The panel and, for every SKU, a further row in the week after the panel's
+    latest, with the attributes of the SKU's last row and no sales yet."""
+    coming = panel.agg(F.date_add(F.max("date"), 7)).scalar()
+    last = panel.groupBy("sku").agg(F.max_by(F.struct(*panel.columns), "date").alias("last")).select("last.*")
+    return panel.unionByName(last.withColumn("date", coming).withColumn("avg_weekly_sales", F.lit(None).cast("double")))
+
+
 def panel_preview(panel: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` panel rows in ascending (sku, date) order; planned as
     a per-partition top-k, so only ``n`` rows per task move."""

@@ -168,11 +168,13 @@ def zero_fill(df: DataFrame) -> DataFrame:
     return df.fillna(0, subset=numeric).fillna("0", subset=text)
 
 
-def weekly_panel(daily: DataFrame, date_col: str = "date") -> DataFrame:
+def weekly_panel(daily: DataFrame, date_col: str = "date", partials: DataFrame | None = None) -> DataFrame:
     """The SKU-week panel with category, segment and brand weekly averages
-    attached and gaps zero-filled."""
+    attached and gaps zero-filled. ``partials``, if at hand, are those of
+    :func:`hierarchy_partials`."""
     rollup = sku_weekly_rollup(daily, date_col)
-    partials = materialize(hierarchy_partials(daily, date_col))
+    if partials is None:
+        partials = materialize(hierarchy_partials(daily, date_col))
     cols = PANEL_COLUMNS + [f"{lv}_avg_sales" for lv in HIERARCHY_LEVELS]
     return zero_fill(attach_hierarchy(rollup, partials).select(*cols))
 

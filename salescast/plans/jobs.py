@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators import additive, arima, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
-from salescast.session import materialize, run_dir
+from salescast.session import materialize, publish, run_dir
 from salescast.streaming import incremental
 from salescast.sources import csv_files, feed_csv, tables
 
@@ -36,9 +36,7 @@ def weekly_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the zero-filled SKU-week panel with hierarchy averages, writes
     it as a Parquet table below the shared folder (replacing any earlier
     one) and returns the written table."""
-    path = os.path.join(run_dir(spark, "weekly_panel"), "panel")
-    build_weekly_panel(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return publish(build_weekly_panel(spark, data_dir), "weekly_panel")
 
 
 def exclude_year_rows(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
@@ -56,12 +54,16 @@ def sku_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sku_lag_features(build_weekly_panel(spark, data_dir))
 
 
-def leak_free_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History features that never use the row's own week."""
+def _panel_and_levels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     daily = tables.daily_sales(spark, data_dir)
     partials = materialize(weekly.hierarchy_partials(daily))
     level_tables = {lv: weekly.level_averages(partials, lv) for lv in weekly.HIERARCHY_LEVELS}
-    return history.leak_free_lag_features(weekly.weekly_panel(daily), level_tables)
+    return weekly.weekly_panel(daily, partials=partials), level_tables
+
+
+def leak_free_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History features that never use the row's own week."""
+    return history.leak_free_lag_features(*_panel_and_levels(spark, data_dir))
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +171,15 @@ def closed_form_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def ar1_parameter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits AR(1) per series on its training rows, writes the parameters
     as a table below the shared folder and returns the reloaded table."""
-    path = os.path.join(run_dir(spark, "ar1_parameters"), "params")
-    backtest.ar1_parameters(tables.demand_series(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return publish(backtest.ar1_parameters(tables.demand_series(spark, data_dir)), "ar1_parameters")
+
+
+def series_future_forecast(spark: SparkSession, data_dir: str, weeks: int = 50) -> DataFrame:
+    """The weeks after each demand series' end, forecast by the model that won
+    its backtest, refitted on the whole series; written as a table."""
+    s = tables.demand_series(spark, data_dir)
+    board = backtest.leaderboard(backtest.prediction_log(s))
+    return publish(backtest.best_model_forecast(s, board, horizon=weeks), "series_future_forecast")
 
 
 def ar1_residual_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +361,20 @@ def regression_model_training(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+COMING_WEEK_FEATURES = ["lag_1", "lag_4", "prev_mean_4", "prev_category_avg", "prev_segment_avg", "prev_brand_avg"]
+
+
+def next_week_sku_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's average sales in the coming week: least squares on earlier
+    weeks' sales, fitted to all weeks that have four before them; written as a
+    table."""
+    panel, level_tables = _panel_and_levels(spark, data_dir)
+    rows = materialize(history.leak_free_lag_features(history.with_coming_week(materialize(panel)), level_tables))
+    known = F.col("avg_weekly_sales").isNotNull()  # the panel has no gaps, so only the coming week has no sales
+    model = regression.fit(rows.where(known), "lin_reg", COMING_WEEK_FEATURES)
+    return publish(model.transform(rows.where(~known)).select("sku", "date", *COMING_WEEK_FEATURES, "prediction"), "next_week_forecast")
+
+
 # ---------------------------------------------------------------- extract files
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +395,14 @@ def feed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def extract_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly panel of the extract files' sales: parsed, rolled up, joined
+    with their own category, segment and brand averages, and written as a
+    table."""
+    daily = feed_csv_ingest(spark, data_dir).withColumn("date", F.col("date").cast("string"))
+    return publish(weekly.weekly_panel(daily), "extract_weekly_panel")
+
+
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file: header check and counts of data lines, kept and dropped rows."""
     return feed_csv.validation_report(_feed_lines(spark, data_dir))

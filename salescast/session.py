@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +33,27 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "salescast", name, uuid.uuid4().hex)
 
 
+def _table_dir(spark: SparkSession, name: str) -> str:
+    return os.path.join(shared_dir(spark), "salescast", "tables", name)
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as the newest version of table ``name`` below the shared
+    folder and returns it read back. Readers see a version once it is whole;
+    earlier ones stay for those that still read them."""
+    spark, version = df.sparkSession, os.path.join(_table_dir(df.sparkSession, name), uuid.uuid4().hex)
+    df.write.parquet(version)
+    entry = spark.range(1, numPartitions=1).select(F.current_timestamp().alias("written_at"), F.lit(version).alias("path"))
+    entry.write.mode("append").parquet(os.path.join(_table_dir(spark, name), "versions"))
+    return spark.read.parquet(version)
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The newest version of table ``name``."""
+    versions = spark.read.parquet(os.path.join(_table_dir(spark, name), "versions"))
+    return spark.read.parquet(versions.agg(F.max_by("path", "written_at")).first()[0])
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Registers the configured shared folder for ``DataFrame.checkpoint``."""
     if spark.sparkContext.getCheckpointDir() is None:
