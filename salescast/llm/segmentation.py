@@ -8,7 +8,7 @@ parts, and the other parts get lower values. A best-first search over these
 sets yields distinct segmentations, drawn without replacement.
 
 No piece reaches over the beginning of a word or a line end, so the lattice is
-built once for each distinct word of a portion of texts.
+built once for each distinct word that a task meets, until it grows too large.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,10 @@ _NONE = np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1)
 SMOOTHING = 0.5
 #: A set of segmentations less likely than another by this power of e never has the higher draw.
 NEGLIGIBLE = 80.0
-#: Characters of text that share one lattice.
+#: Characters of text that are segmented at once.
 PORTION = 1 << 20
+#: A lattice whose distinct words have more characters than this is begun anew.
+LATTICE = 1 << 20
 #: Stands for a space mark that the text itself holds, which is written in bytes.
 _LITERAL = "\U0010FFFF"
 
@@ -125,40 +128,59 @@ def _fitting(codes: np.ndarray, unit_end: np.ndarray, vocabulary: Vocabulary) ->
 
 
 class Lattice:
-    """All pieces that fit into some units of text, as edges ordered by where
-    they start, each with its probability among those that start there."""
-
-    def __init__(self, units: list[str], vocabulary: Vocabulary):
+    """All pieces that fit into the units of text met so far, as edges ordered by
+    where they start, each with its probability among those that start there.
+
+    Units keep the numbers under which ``known`` lists them; ``grow`` adds the
+    edges of those that came last."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__  # a new unit gets the next number
+        self.first = self.unit_end = self.start = self.end = np.empty(0, np.int64)
+        self.edges, self.piece, self.last = np.zeros(1, np.int64), np.empty(0, np.int32), np.empty(0, bool)
+        self.log_share = self.until = self.before = np.empty(0)
+
+    def grow(self) -> None:
+        units = list(islice(self.known, len(self.first), None))
+        if not units:
+            return
         size = np.fromiter(map(len, units), np.int64, len(units))
         codes = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)
         border = np.concatenate(([0], np.cumsum(size)))
-        self.first, self.unit_end = border[:-1], np.repeat(border[1:], size)
-        found = _fitting(codes, self.unit_end, vocabulary)
+        unit_end = np.repeat(border[1:], size)
+        found = _fitting(codes, unit_end, self.vocabulary)
         number = np.bincount(np.concatenate([start for start, *_ in found]), minlength=len(codes))
-        self.edges = np.concatenate(([0], np.cumsum(number)))
-        self.start = np.repeat(np.arange(len(codes)), number)
-        self.end, self.piece, value = np.empty_like(self.start), np.empty(len(self.start), np.int32), np.empty(len(self.start))
-        free = self.edges[:-1].copy()
-        for start, length, piece, weight in found:
-            slot = free[start]
-            self.end[slot], self.piece[slot], value[slot] = start + length, piece, weight
-            free[start] += 1
-        closes = self.end == self.unit_end[self.start]
+        edges = np.concatenate(([0], np.cumsum(number)))
+        start = np.repeat(np.arange(len(codes)), number)
+        end, piece, value = np.empty_like(start), np.empty(len(start), np.int32), np.empty(len(start))
+        free = edges[:-1].copy()
+        for at, length, ids, weight in found:
+            slot = free[at]
+            end[slot], piece[slot], value[slot] = at + length, ids, weight
+            free[at] += 1
+        closes = end == unit_end[start]
         # from each unit's end to its start, the total over all ways to go on
-        left = (self.unit_end - np.arange(len(codes)))[self.start]
-        longest = int(size.max(initial=0))
+        left = (unit_end - np.arange(len(codes)))[start]
+        longest = int(size.max())
         order = np.argsort(left.astype(np.uint16 if longest < 1 << 16 else np.int64), kind="stable")
         steps = np.concatenate(([0], np.cumsum(np.bincount(left, minlength=longest + 1)[1:])))
         total = np.zeros(len(codes) + 1)
         for a, b in zip(steps[:-1], steps[1:], strict=True):
             edge = order[a:b]
-            start = self.start[edge]
-            group = np.flatnonzero(np.concatenate(([True], start[1:] != start[:-1])))
-            total[start[group]] = np.logaddexp.reduceat(value[edge] + np.where(closes[edge], 0.0, total[self.end[edge]]), group)
-        self.log_share = np.minimum(value + np.where(closes, 0.0, total[self.end]) - total[self.start], 0.0)
-        self.until = np.cumsum(np.exp(self.log_share))
-        self.before = np.concatenate(([0.0], self.until))[self.edges[:-1]]
-        self.last = np.append(self.start[1:] != self.start[:-1], True) if len(self.start) else np.empty(0, bool)
+            own = start[edge]
+            group = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+            total[own[group]] = np.logaddexp.reduceat(value[edge] + np.where(closes[edge], 0.0, total[end[edge]]), group)
+        log_share = np.minimum(value + np.where(closes, 0.0, total[end]) - total[start], 0.0)
+        until = np.cumsum(np.exp(log_share))
+        places, before = len(self.unit_end), len(self.start)
+        added = {
+            "first": border[:-1] + places, "unit_end": unit_end + places, "start": start + places, "end": end + places, "edges": edges[1:] + before,
+            "piece": piece, "log_share": log_share, "until": until, "before": np.concatenate(([0.0], until))[edges[:-1]], "last": np.append(start[1:] != start[:-1], True),
+        }
+        for name, values in added.items():
+            setattr(self, name, np.concatenate((getattr(self, name), values)))
 
     def draw(self, at: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """An edge from each place, by its share."""
@@ -207,16 +229,19 @@ def _search(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], seed:
 
     def add(edges: np.ndarray, units: np.ndarray, value: float, branch: int, taken: list[int]) -> None:
         share = lattice.log_share[edges]
-        before = np.cumsum(share) - share
         # what branches off later than this has no chance beyond the precision of a number
-        near = max(int(np.searchsorted(-before, NEGLIGIBLE - before[branch])), branch + 1)
+        near = branch + 256
+        while near < len(edges) and share[branch:near].sum() > -NEGLIGIBLE:
+            near += near - branch
+        near = min(near, len(edges))
+        before = share[:branch].sum() + np.cumsum(share[branch:near]) - share[branch:near]
         head, rest = edges[branch:near], np.full(near, -np.inf)
         used = np.exp(share[branch:near])
         others = lattice.edges[lattice.start[head] + 1] - lattice.edges[lattice.start[head]] > 1
         if taken:
             used[0] = np.exp(lattice.log_share[[*taken, head[0]]]).sum()
             others[0] = lattice.edges[lattice.start[head[0]] + 1] - lattice.edges[lattice.start[head[0]]] > len(taken) + 1
-        mass = before[branch:near] + np.log(np.maximum(1 - used, 1e-300))
+        mass = before + np.log(np.maximum(1 - used, 1e-300))
         places = np.arange(branch, near).astype(np.uint64) * _GOLDEN + _number(seed + 7919 * (len(ways) + 1))
         draw = mass - np.log(-np.log(_uniform(places)))
         rest[branch:] = np.where(others, -np.logaddexp(-value, -draw), -np.inf)  # a draw given that it is below the whole's
@@ -248,14 +273,12 @@ def _search(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], seed:
     return out
 
 
-def segment(texts: list[str | None], seeds: list[int], vocabulary: Vocabulary, count: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
+def segment(texts: list[str | None], seeds: list[int], lattice: Lattice, count: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(text, sample, piece ids, log-probability, inclusion score) of ``count``
     distinct segmentations of each text, or all if there are fewer."""
-    known: defaultdict[str, int] = defaultdict()
-    known.default_factory = known.__len__  # a new word gets the next number
     words = (_UNITS.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) if t else [] for t in texts)
-    units = [np.fromiter(map(known.__getitem__, found), np.int64, len(found)) for found in words]
-    lattice = Lattice(list(known), vocabulary)
+    units = [np.fromiter(map(lattice.known.__getitem__, found), np.int64, len(found)) for found in words]
+    lattice.grow()
     size = np.fromiter(map(len, units), np.int64, len(units))
     flat = np.concatenate([np.empty(0, np.int64), *units])
     first = np.concatenate(([0], np.cumsum(size)))
@@ -271,7 +294,7 @@ def segment(texts: list[str | None], seeds: list[int], vocabulary: Vocabulary, c
             continue
         fresh = [(e[at[t] : at[t + 1]], u[at[t] : at[t + 1]]) for e, u, at in ways]
         for k, (edges, chance, inclusion) in enumerate(_search(lattice, fresh, seeds[t] % (1 << 64), count)):
-            yield t, k, _spelt(lattice.piece[edges], vocabulary), chance, inclusion
+            yield t, k, _spelt(lattice.piece[edges], lattice.vocabulary), chance, inclusion
 
 
 def _mixed(key: np.ndarray, sample: int) -> np.ndarray:
@@ -308,8 +331,11 @@ def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2, id_co
     names = [id_col, "sample", "ids", "log_probability", "inclusion"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(shared.value)
         for keys, texts in portions(batches, PORTION):
-            text, sample, ids, chance, inclusion = zip(*segment(texts, [k or 0 for k in keys], shared.value, count), strict=True)
+            if len(lattice.unit_end) > LATTICE:
+                lattice = Lattice(shared.value)
+            text, sample, ids, chance, inclusion = zip(*segment(texts, [k or 0 for k in keys], lattice, count), strict=True)
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(

@@ -207,7 +207,7 @@ def test_segmentations_are_distinct_and_decode(docs, texts):
     # inclusion scores weigh each sample so that sums over all segmentations come out right
     found, n = Counter(), 3000
     chance = {}
-    for _, _, ids, log_probability, inclusion in segmentation.segment(["the cat"] * n, [977 * i for i in range(n)], vocabulary, 2):
+    for _, _, ids, log_probability, inclusion in segmentation.segment(["the cat"] * n, [977 * i for i in range(n)], segmentation.Lattice(vocabulary), 2):
         chance[tuple(ids)] = np.exp(log_probability)
         found[tuple(ids)] += chance[tuple(ids)] / inclusion / n
     assert abs(sum(found.values()) - 1) < 0.02 and all(abs(found[k] - p) < 0.02 for k, p in chance.items())
