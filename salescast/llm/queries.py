@@ -80,5 +80,5 @@ def text_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of every document, and a digest of the text
     that their pieces decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = segmentation.sample_segmentations(documents(spark, sf_dir), model)
-    return segmentation.with_decoded(found, model).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    found = segmentation.sample_segmentations(documents(spark, sf_dir), model, decoded=True)
+    return found.withColumn("text_sha256", F.sha2("text", 256)).drop("text")

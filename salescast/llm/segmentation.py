@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ SMOOTHING = 0.5
 #: A set of segmentations less likely than another by this power of e never has the higher draw.
 NEGLIGIBLE = 80.0
 #: Characters of text that are segmented at once.
-PORTION = 1 << 20
+PORTION = 1 << 18
 #: A lattice whose distinct words have more characters than this is begun anew.
 LATTICE = 1 << 20
 #: Stands for a space mark that the text itself holds, which is written in bytes.
@@ -94,10 +93,10 @@ class Vocabulary:
             out[i] = bytes([byte])
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that pieces came from."""
-        written = self.written()
-        return b"".join([written[i] for i in ids])[1:].decode()
+
+def read_back(ids: list[int], written: list[bytes]) -> str:
+    """The text that pieces came from."""
+    return b"".join(map(written.__getitem__, ids))[1:].decode()
 
 
 def _fitting(codes: np.ndarray, unit_end: np.ndarray, vocabulary: Vocabulary) -> list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
@@ -138,9 +137,9 @@ class Lattice:
         self.vocabulary = vocabulary
         self.known: defaultdict[str, int] = defaultdict()
         self.known.default_factory = self.known.__len__  # a new unit gets the next number
-        self.first = self.unit_end = self.start = self.end = np.empty(0, np.int64)
-        self.edges, self.piece, self.last = np.zeros(1, np.int64), np.empty(0, np.int32), np.empty(0, bool)
-        self.log_share = self.until = self.before = np.empty(0)
+        self.first = self.unit_end = self.start = self.end = np.empty(0, np.int32)
+        self.edges, self.piece, self.last = np.zeros(1, np.int32), np.empty(0, np.int32), np.empty(0, bool)
+        self.log_share = self.until = np.empty(0)
 
     def grow(self) -> None:
         units = list(islice(self.known, len(self.first), None))
@@ -174,22 +173,23 @@ class Lattice:
             total[own[group]] = np.logaddexp.reduceat(value[edge] + np.where(closes[edge], 0.0, total[end[edge]]), group)
         log_share = np.minimum(value + np.where(closes, 0.0, total[end]) - total[start], 0.0)
         until = np.cumsum(np.exp(log_share))
+        until -= np.concatenate(([0.0], until))[edges[start]]
         places, before = len(self.unit_end), len(self.start)
         added = {
             "first": border[:-1] + places, "unit_end": unit_end + places, "start": start + places, "end": end + places, "edges": edges[1:] + before,
-            "piece": piece, "log_share": log_share, "until": until, "before": np.concatenate(([0.0], until))[edges[:-1]], "last": np.append(start[1:] != start[:-1], True),
+            "piece": piece, "log_share": log_share, "until": until, "last": np.append(start[1:] != start[:-1], True),
         }
         for name, values in added.items():
-            setattr(self, name, np.concatenate((getattr(self, name), values)))
+            own = getattr(self, name)
+            setattr(self, name, np.concatenate((own, values.astype(own.dtype, copy=False))))
 
     def draw(self, at: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """An edge from each place, by its share."""
         edge = self.edges[at]
-        wanted = self.before[at] + chance
-        on = np.flatnonzero((self.until[edge] < wanted) & ~self.last[edge])
+        on = np.flatnonzero((self.until[edge] < chance) & ~self.last[edge])
         while len(on):
             edge[on] += 1
-            on = on[(self.until[edge[on]] < wanted[on]) & ~self.last[edge[on]]]
+            on = on[(self.until[edge[on]] < chance[on]) & ~self.last[edge[on]]]
         return edge
 
     def walk(self, units: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +202,7 @@ class Lattice:
             at = self.end[edge]
             on = at < self.unit_end[self.start[edge]]
             token, at = token[on], at[on]
-        offset, out = np.cumsum(number) - number, np.empty(int(number.sum()), np.int64)
+        offset, out = np.cumsum(number) - number, np.empty(int(number.sum()), np.int32)
         for k, (token, edge) in enumerate(steps):
             out[offset[token] + k] = edge
         return out, number
@@ -318,9 +318,10 @@ def _spelt(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return out
 
 
-def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, sample, ids, log_probability, inclusion) with ``count``
-    distinct segmentations of every whole text, drawn without replacement.
+    distinct segmentations of every whole text, drawn without replacement; with
+    ``decoded`` also ``text``, what each one's piece ids decode to.
 
     ``inclusion`` is the chance that a segmentation is among the sample, given
     the value of the first one left out. The draws depend on the id alone, so
@@ -328,21 +329,25 @@ def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2, id_co
     and empty texts have one, without pieces. The model is read on the driver."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
-    names = [id_col, "sample", "ids", "log_probability", "inclusion"]
+    fields = {id_col: pa.int64(), "sample": pa.int32(), "ids": pa.list_(pa.int32()), "log_probability": pa.float64(), "inclusion": pa.float64()}
+    fields |= {"text": pa.string()} if decoded else {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(shared.value)
+        lattice, written = Lattice(shared.value), shared.value.written()
         for keys, texts in portions(batches, PORTION):
             if len(lattice.unit_end) > LATTICE:
                 lattice = Lattice(shared.value)
             text, sample, ids, chance, inclusion = zip(*segment(texts, [k or 0 for k in keys], lattice, count), strict=True)
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([keys[t] for t in text], pa.int64()), pa.array(sample, pa.int32()), lists, pa.array(chance, pa.float64()), pa.array(inclusion, pa.float64())], names)
+            columns = [[keys[t] for t in text], sample, lists, chance, inclusion]
+            if decoded:
+                columns.append([read_back(x.tolist(), written) for x in ids])
+            yield pa.RecordBatch.from_arrays([c if c is lists else pa.array(c, t) for c, t in zip(columns, fields.values(), strict=True)], list(fields))
 
     rows = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"`{id_col}` long, sample int, ids array<int>, log_probability double, inclusion double")
+    schema = f"`{id_col}` long, sample int, ids array<int>, log_probability double, inclusion double"
+    return rows.mapInArrow(run, schema + ", text string" * decoded)
 
 
 def with_decoded(rows: DataFrame, model_file: str) -> DataFrame:
@@ -350,9 +355,8 @@ def with_decoded(rows: DataFrame, model_file: str) -> DataFrame:
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file).written())
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        written = shared.value
-        return ids.map(lambda x: b"".join(map(written.__getitem__, x.tolist()))[1:].decode(), na_action="ignore")
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else read_back(x, shared.value) for x in ids.to_pylist()], pa.string())
 
     return rows.withColumn("text", decode("ids"))

@@ -203,6 +203,8 @@ def test_segmentations_are_distinct_and_decode(docs, texts):
     assert all(r["text"] == (texts[r["doc_id"]] or "") for r in rows)
     assert len({(r["doc_id"], tuple(r["ids"])) for r in rows}) == len(rows)
     assert {r["doc_id"] for r in rows} == set(range(len(texts)))
+    at_once = segmentation.sample_segmentations(docs, model, 3, decoded=True)
+    assert sorted(at_once.collect()) == sorted(rows)
     vocabulary = segmentation.Vocabulary.load(model)
     # inclusion scores weigh each sample so that sums over all segmentations come out right
     found, n = Counter(), 3000
