@@ -78,7 +78,8 @@ def packed_windows(documents: np.ndarray, texts: list[bytes | None], frequent: n
     least = np.where(np.isin(least, frequent), window, least) if len(frequent) else least
     first = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1) | (owner[at[1:]] != owner[at[:-1]]))))
     end = np.append(first[1:], len(at))
-    content = _mix(window[first] * np.uint64(3) + window[end - 1] + (end - first).astype(np.uint64))
+    inside = (np.arange(len(at)) - np.repeat(first, end - first)).astype(np.uint64)
+    content = np.add.reduceat(_mix(window + inside * np.uint64(_STEP)), first)
     order = np.argsort(content, kind="stable")
     same = content[order[1:]] == content[order[:-1]]
     copies = np.ones(len(first), np.int32)

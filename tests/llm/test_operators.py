@@ -155,6 +155,20 @@ def test_fingerprints_add_up(spark, docs, texts, nothing):
     assert fingerprints.edited_fingerprints(nothing).count() == 0
 
 
+def test_passages_that_differ_only_between_a_common_phrase():
+    # both texts hold a phrase every 16 words, so many windows in a row share its minimiser
+    import pyarrow as pa
+
+    for k in range(600):
+        blocks = [f"p{k}a p{k}b p{k}c p{k}d p{k}e p{k}f p{k}g p{k}h " + " ".join(f"w{k}x{b}y{i}" for i in range(8)) for b in range(10)]
+        texts = [" ".join(blocks), " ".join([*blocks[:4], " ".join(blocks[4].split()[:8] + [f"z{i}" for i in range(8)]), *blocks[5:]])]
+        windows = [[tuple(w[i : i + 35]) for i in range(len(w) - 34)] for w in map(str.split, texts)]
+        number = Counter(w for ws in windows for w in ws)
+        rows = pa.table(passages.packed_windows(np.array([0, 1]), [t.encode() for t in texts], np.empty(0, np.uint64))).sort_by("minimiser")
+        found = {(s["document"], s["start"] + i) for s in passages.repeated_spans(rows).to_pylist() for i in range(s["number"])}
+        assert found == {(d, i) for d, ws in enumerate(windows) for i, w in enumerate(ws) if number[w] > 1}
+
+
 def test_mixture_meets_targets(spark, docs, nothing):
     rows = [(i, s, 5 + i % 7) for s, n in (("a", 300), ("b", 20), (None, 200)) for i in range(n)]
     docs_ = spark.createDataFrame([(k, s, n) for k, (_, s, n) in enumerate(rows)], "doc_id long, source string, n long")
