@@ -18,15 +18,19 @@ model of Taylor and Letham (2018):
 
 The fit is a small dense problem per series (rows = weeks), solved with
 accelerated proximal gradient steps in NumPy inside ``applyInPandas``.
-Outputs are in the original scale, and trend + yearly + weekly +
-holiday_effect = yhat by construction. The 80% band is
-yhat +- 1.2816 times the training residual deviation (trend uncertainty
-is not simulated).
+Extra regressors enter as one linear term each, standardised on the training
+rows. ``fit`` returns the models as a table, from which ``predict`` forecasts.
+
+Outputs are in the original scale, and their parts add up to yhat. The 80% band
+covers single weeks: noise, and beyond the training rows an uncertainty of the
+trend that widens with the distance, from its slope's posterior variance and
+from changes as frequent and as large as those found so far.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import numpy as np
 import pandas as pd
@@ -41,6 +45,7 @@ CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
 SEASONALITY_SCALE = 10.0
 HOLIDAY_SCALE = 10.0
+REGRESSOR_SCALE = 10.0
 TREND_SCALE = 5.0
 YEARLY_ORDER = 10
 WEEKLY_ORDER = 3
@@ -66,16 +71,16 @@ def changepoints(t_train: np.ndarray, n: int = N_CHANGEPOINTS, span: float = CHA
 
 
 def design(days: np.ndarray, t: np.ndarray, cps: np.ndarray, yearly: bool,
-           holiday_cols: np.ndarray) -> tuple[np.ndarray, dict[str, slice], np.ndarray, np.ndarray]:
+           holiday_cols: np.ndarray, extra: np.ndarray) -> tuple[np.ndarray, dict[str, slice], np.ndarray, np.ndarray]:
     """Design matrix, the column block of each component, the prior
     precision per column (0 for the L1 block) and the L1 mask."""
     blocks = [("base", np.stack([np.ones_like(t), t], axis=1)),
               ("delta", np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0))),
               ("yearly", fourier(days, 365.25, YEARLY_ORDER) if yearly else np.zeros((len(t), 0))),
               ("weekly", fourier(days, 7.0, WEEKLY_ORDER)),
-              ("holiday", holiday_cols)]
+              ("holiday", holiday_cols), ("regressor", extra)]
     scales = {"base": TREND_SCALE, "delta": None, "yearly": SEASONALITY_SCALE,
-              "weekly": SEASONALITY_SCALE, "holiday": HOLIDAY_SCALE}
+              "weekly": SEASONALITY_SCALE, "holiday": HOLIDAY_SCALE, "regressor": REGRESSOR_SCALE}
     X = np.concatenate([b for _, b in blocks], axis=1)
     where, prec, l1 = {}, [], []
     pos = 0
@@ -117,68 +122,108 @@ def fit_map(X: np.ndarray, y: np.ndarray, prec: np.ndarray, l1: np.ndarray,
     return beta, sigma
 
 
-def forecast_one(all_ds: np.ndarray, y_train: np.ndarray,
-                 effects: dict[tuple[str, int], set]) -> pd.DataFrame:
-    """Fits one series on the first ``len(y_train)`` of the ascending dates
-    ``all_ds`` and returns the components on every date."""
-    days_all = np.array([(d - EPOCH).days for d in all_ds], dtype=float)
-    n_tr = len(y_train)
-    d0, d1 = days_all[0], days_all[n_tr - 1]
-    span = max(d1 - d0, 1.0)
-    t_all = (days_all - d0) / span
-    cps = changepoints(t_all[:n_tr])
-    yearly = (d1 - d0) >= 730
-    present = sorted(k for k, days in effects.items() if any(d in days for d in all_ds))
-    hol = np.array([[1.0 if d in effects[k] else 0.0 for k in present] for d in all_ds]).reshape(len(all_ds), len(present))
-    X, where, prec, l1 = design(days_all, t_all, cps, yearly, hol)
-    scale = float(np.max(np.abs(y_train))) or 1.0
-    beta, _ = fit_map(X[:n_tr], y_train / scale, prec, l1)
-
-    def part(name):
-        sl = where[name]
-        return (X[:, sl] @ beta[sl]) * scale
-    trend = part("base") + part("delta")
-    yearly_c, weekly_c, hol_c = part("yearly"), part("weekly"), part("holiday")
-    yhat = trend + yearly_c + weekly_c + hol_c
-    resid_sd = float(np.std(y_train - yhat[:n_tr]))
-    out = slice(None)
-    return pd.DataFrame({"ds": all_ds, "yhat": yhat[out], "yhat_lower": yhat[out] - Z80 * resid_sd,
-                         "yhat_upper": yhat[out] + Z80 * resid_sd, "trend": trend[out],
-                         "yearly": yearly_c[out], "weekly": weekly_c[out], "holiday_effect": hol_c[out]})
-
-
-def collect_effects(effect_days: DataFrame) -> dict[tuple[str, int], set]:
+Effects = dict[tuple[str, int], set]
+
+
+def _columns(model: dict, ds: np.ndarray, effects: Effects, extra: np.ndarray) -> tuple:
+    """The design of a fitted or half-fitted model on the dates ``ds``; a
+    regressor's missing values count as its training mean."""
+    days = np.array([(d - EPOCH).days for d in ds], dtype=float)
+    found = [effects.get((name, offset), ()) for name, offset in model["holidays"]]
+    holidays = np.array([[float(d in days_) for days_ in found] for d in ds]).reshape(len(ds), len(found))
+    extra = np.nan_to_num((extra - np.array(model["means"])) / np.array(model["deviations"]), nan=0.0)
+    t = (days - model["start"]) / model["span"]
+    return t, design(days, t, np.array(model["changepoints"]), model["yearly"], holidays, extra)
+
+
+def fit_one(ds: np.ndarray, y: np.ndarray, effects: Effects, extra: np.ndarray) -> dict:
+    """Fits one series on ascending dates; ``extra`` has a column for each
+    regressor. The model holds plain numbers and lists only."""
+    days = np.array([(d - EPOCH).days for d in ds], dtype=float)
+    span = max(days[-1] - days[0], 1.0)
+    known = np.isfinite(extra)
+    means = np.where(known, extra, 0.0).sum(axis=0) / np.maximum(known.sum(axis=0), 1)
+    deviations = np.sqrt(np.where(known, (extra - means) ** 2, 0.0).sum(axis=0) / np.maximum(known.sum(axis=0), 1))
+    model = {
+        "start": days[0], "span": span, "changepoints": changepoints((days - days[0]) / span).tolist(), "yearly": bool(days[-1] - days[0] >= 730),
+        "holidays": sorted(k for k, found in effects.items() if any(d in found for d in ds)),
+        "means": means.tolist(), "deviations": np.where(deviations > 0, deviations, 1.0).tolist(),
+    }
+    t, (X, where, prec, l1) = _columns(model, ds, effects, extra)
+    scale = float(np.max(np.abs(y))) or 1.0
+    beta, sigma = fit_map(X, y / scale, prec, l1)
+    # the posterior's variance, the Laplace prior taken as a Gaussian of equal variance
+    spread = np.linalg.inv(X.T @ X / sigma**2 + np.diag(np.where(l1, 0.5 / CHANGEPOINT_SCALE**2, prec)))
+    free = len(y) - float(np.trace(spread @ X.T @ X)) / sigma**2
+    noise = float(np.sum((y / scale - X @ beta) ** 2)) / max(free, 1.0)
+    end, slope = X[-1], np.zeros(X.shape[1])  # the last row whole: a level can be the intercept's or a constant wave's
+    slope[1 : where["delta"].stop] = 1.0
+    # how far a change of the trend is expected to be from 0, squared, and how many come in a time as long as the training's
+    delta = beta[where["delta"]] ** 2 + np.diag(spread)[where["delta"]]
+    unknown = float(np.var(X[:, where["regressor"]] @ beta[where["regressor"]]))  # forecasts don't know a week's regressors
+    return model | {
+        "scale": scale, "beta": beta.tolist(),
+        "variance": [noise + unknown + float(end @ spread @ end), 2 * float(end @ spread @ slope), float(slope @ spread @ slope), float(delta.sum()) / CHANGEPOINT_RANGE / 3],
+    }
+
+
+def predict_one(model: dict, ds: np.ndarray, effects: Effects, extra: np.ndarray) -> pd.DataFrame:
+    """The parts of a fitted model's forecast on any dates."""
+    t, (X, where, _, _) = _columns(model, ds, effects, extra)
+    beta, scale = np.array(model["beta"]), model["scale"]
+    part = {name: X[:, at] @ beta[at] * scale for name, at in where.items()}
+    yhat = np.sum(list(part.values()), axis=0)
+    ahead = np.maximum(t - 1.0, 0.0)
+    wide = Z80 * scale * np.sqrt(np.maximum(np.polynomial.polynomial.polyval(ahead, model["variance"]), model["variance"][0]))
+    return pd.DataFrame({"ds": ds, "yhat": yhat, "yhat_lower": yhat - wide, "yhat_upper": yhat + wide, "trend": part["base"] + part["delta"],
+                         "yearly": part["yearly"], "weekly": part["weekly"], "holiday_effect": part["holiday"], "regressor_effect": part["regressor"]})
+
+
+def collect_effects(effect_days: DataFrame) -> Effects:
     """The holiday effect calendar ``(holiday, offset, day)`` as a lookup. Its
     size is that of a calendar; every holiday is a feature of the model."""
     rows = effect_days.distinct().collect()
-    out: dict[tuple[str, int], set] = {}
+    out: Effects = {}
     for r in rows:
         out.setdefault((r.holiday, int(r.offset)), set()).add(r.day)
     return out
 
 
-def forecast(series: DataFrame, frame: DataFrame, effects: dict[tuple[str, int], set],
-             key: list[str] | None = None, n_future: int = 50) -> DataFrame:
-    """Per-series additive forecast on the rows of ``frame`` (training dates
-    and future dates, from the forecast date frame)."""
-    key = key or ["series_id"]
-    whole = Window.partitionBy(*key)
-    ok = (series.withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn("_nn", F.count("y").over(whole))
-          .where((F.col("_n") == F.col("_nn")) & (F.col("_n") > n_future)).select(*key).distinct())
-    rows = (frame.join(ok, key)
-            .join(series.select(*key, "ds", "y"), key + ["ds"], "left"))
-    key_fields = [f for f in rows.schema.fields if f.name in key]
-    schema = T.StructType(key_fields + [T.StructField(c, T.DateType() if c == "ds" else T.DoubleType()) for c in
-                                        ["ds", "yhat", "yhat_lower", "yhat_upper", "trend", "yearly", "weekly",
-                                         "holiday_effect"]])
+def training_rows(series: DataFrame, key: list[str], n_future: int = 50) -> DataFrame:
+    """All but the last ``n_future`` rows of each series without a null y."""
+    back = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("ds").desc()))
+    gaps = F.count_if(F.col("y").isNull()).over(Window.partitionBy(*key))
+    return series.withColumn("_back", back).withColumn("_gaps", gaps).where((F.col("_back") > n_future) & (F.col("_gaps") == 0)).drop("_back", "_gaps")
+
+
+def fit(rows: DataFrame, effects: Effects, key: list[str], regressors: list[str] | None = None) -> DataFrame:
+    """One model per series as JSON text: (key..., model). Rows with a null y
+    are left out; ``regressors`` names further columns of ``rows``."""
+    extra = regressors or []
 
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
-        tr = ~pdf["is_future"].to_numpy(dtype=bool)
-        ds = pdf["ds"].to_numpy()
-        res = forecast_one(ds, pdf["y"].to_numpy(dtype=float)[tr], effects)
-        for k in key:
-            res.insert(0, k, pdf[k].iloc[0])
-        return res
+        model = fit_one(pdf["ds"].to_numpy(), pdf["y"].to_numpy(float), effects, pdf[extra].to_numpy(float))
+        return pdf[key].head(1).assign(model=json.dumps(model))
 
+    rows = rows.where(F.col("y").isNotNull()).select(*key, "ds", "y", *extra)
+    schema = T.StructType([*rows.select(*key).schema.fields, T.StructField("model", T.StringType())])
     return spread_groups(rows, key).groupBy(*key).applyInPandas(one, schema)
+
+
+def predict(models: DataFrame, frame: DataFrame, effects: Effects, key: list[str], regressors: list[str] | None = None) -> DataFrame:
+    """Forecasts of fitted models on the dates of ``frame``, which also has the
+    regressors that they were fitted with. Series without a model are left out."""
+    extra = regressors or []
+
+    def one(model: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        if model.empty or pdf.empty:
+            return pd.DataFrame(columns=names)
+        pdf = pdf.sort_values("ds")
+        out = predict_one(json.loads(model["model"].iloc[0]), pdf["ds"].to_numpy(), effects, pdf[extra].to_numpy(float))
+        return out.assign(**{k: pdf[k].iloc[0] for k in key})[names]
+
+    values = ["yhat", "yhat_lower", "yhat_upper", "trend", "yearly", "weekly", "holiday_effect", "regressor_effect"]
+    schema = T.StructType([*frame.select(*key, "ds").schema.fields, *[T.StructField(c, T.DoubleType()) for c in values]])
+    names = schema.names
+    return models.groupBy(*key).cogroup(frame.select(*key, "ds", *extra).groupBy(*key)).applyInPandas(one, schema)

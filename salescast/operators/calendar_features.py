@@ -37,7 +37,7 @@ def future_regressor_frame(regressor_series: DataFrame, regressors: list[str], n
     mean over all of the series' weeks (test weeks included)."""
     g = regressor_series.withColumn("_one", F.lit(1))
     frame = forecast_date_frame(g.select("_one", "ds"), ["_one"], n_future)
-    means = g.groupBy("_one").agg(*[F.avg(c).alias(c) for c in regressors])
+    means = g.groupBy("_one").agg(F.count("ds").alias("_weeks"), *[F.avg(c).alias(c) for c in regressors])
     return frame.join(means, "_one", "left").select("ds", "is_future", *regressors)
 
 

@@ -457,13 +457,36 @@ def global_lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- additive forecast
 
+def _holiday_effects(spark: SparkSession, data_dir: str) -> additive.Effects:
+    return additive.collect_effects(calendar_features.holiday_effect_days(tables.holidays(spark, data_dir)))
+
+
 def additive_series_forecast(spark: SparkSession, data_dir: str, n_future: int = 50) -> DataFrame:
     """Trend, seasonality and holiday forecast per series on its training
-    dates and the next ``n_future`` weeks."""
-    s = tables.demand_series(spark, data_dir)
-    frame = calendar_features.forecast_date_frame(s, n_future=n_future)
-    effects = additive.collect_effects(calendar_features.holiday_effect_days(tables.holidays(spark, data_dir)))
-    return additive.forecast(s, frame, effects, n_future=n_future)
+    dates and the next ``n_future`` weeks; the fitted models are written as a
+    table."""
+    s, key = tables.demand_series(spark, data_dir), ["series_id"]
+    effects = _holiday_effects(spark, data_dir)
+    models = publish(additive.fit(additive.training_rows(s, key, n_future), effects, key), "additive_models")
+    return additive.predict(models, calendar_features.forecast_date_frame(s, key, n_future), effects, key).drop("regressor_effect")
+
+
+def global_additive_forecast(spark: SparkSession, data_dir: str, regressors: list[str] | None = None, n_future: int = 50) -> DataFrame:
+    """Additive forecast of the global weekly series with extra regressors held
+    at their means, beside the actual values. Writes the fitted model, and its
+    accuracy on the last ``n_future`` weeks."""
+    names = series.REGRESSORS if regressors is None else regressors
+    one = F.lit("global").alias("series_id")
+    weeks = materialize(global_regressor_series(spark, data_dir)).select(one, "*")
+    held_out = series.holdout_last(weeks, n_test=n_future).where("split = 'test'").select("ds")
+    effects = _holiday_effects(spark, data_dir)
+    models = publish(additive.fit(weeks.join(held_out, "ds", "left_anti"), effects, ["series_id"], names), "global_additive_model")
+    frame = calendar_features.future_regressor_frame(weeks.drop("series_id"), names, n_future).select(one, "*")
+    forecast = materialize(additive.predict(models, frame, effects, ["series_id"], names))
+    scored = forecast.join(weeks.join(held_out, "ds").where("y IS NOT NULL").select("ds", "y"), "ds")
+    publish(backtest.series_metrics(scored, ["series_id"], ["n", "r2", "mae", "mse"]), "global_additive_accuracy")
+    out = forecast.join(frame.select("ds", "is_future"), "ds").join(weeks.select("ds", "y"), "ds", "left")
+    return out.select("ds", "is_future", "y", "yhat", "yhat_lower", "yhat_upper", "trend", "yearly", "weekly", "holiday_effect", "regressor_effect")
 
 
 def additive_forecast_accuracy(spark: SparkSession, data_dir: str, n_future: int = 50) -> DataFrame:

@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salescast.operators import additive, calendar_features
+from salescast.plans import jobs
+from salescast.session import published
 
 
 def test_components_recover_trend_break_wave_and_holidays(spark):
@@ -20,7 +22,8 @@ def test_components_recover_trend_break_wave_and_holidays(spark):
                                 "holiday string, ds date, lower_window int, upper_window int")
     frame = calendar_features.forecast_date_frame(s, n_future=50)
     effects = additive.collect_effects(calendar_features.holiday_effect_days(hol))
-    out = additive.forecast(s, frame, effects, n_future=50).toPandas()
+    key = ["series_id"]
+    out = additive.predict(additive.fit(additive.training_rows(s, key), effects, key), frame, effects, key).toPandas()
     total = out.trend + out.yearly + out.weekly + out.holiday_effect
     assert np.allclose(total, out.yhat)
     assert (out.yhat_lower <= out.yhat).all() and (out.yhat <= out.yhat_upper).all()
@@ -30,3 +33,28 @@ def test_components_recover_trend_break_wave_and_holidays(spark):
     assert np.allclose(no_hol.holiday_effect, 0.0)
     assert out[out.ds.isin(spikes)].holiday_effect.mean() > 15
     assert len(out) == (n - 50) + 50
+
+
+def test_band_covers_most_weeks_and_regressors_count():
+    start, n, ahead = dt.date(2019, 1, 6), 150, 50
+    ds = np.array([start + dt.timedelta(days=7 * i) for i in range(n + ahead)])
+    inside = []  # made-up series whose trend changes as often and as much as the model expects
+    for seed in range(30):
+        rng = np.random.default_rng(seed)
+        slope = 0.3 + np.cumsum(np.where(rng.random(n + ahead) < 0.2, rng.laplace(0, 0.07, n + ahead), 0.0))
+        price = rng.normal(5, 1, (n + ahead, 1))
+        y = 100 + np.cumsum(slope) + 3 * (price[:, 0] - 5) + rng.normal(0, 4, n + ahead)
+        model = additive.fit_one(ds[:n], y[:n], {}, price[:n])
+        out = additive.predict_one(model, ds[n:], {}, price[n:])
+        inside.append(((out.yhat_lower <= y[n:]) & (y[n:] <= out.yhat_upper)).mean())
+        assert np.corrcoef(out.regressor_effect, price[n:, 0])[0, 1] > 0.99
+        assert np.allclose(out.trend + out.yearly + out.weekly + out.holiday_effect + out.regressor_effect, out.yhat)
+    assert 0.65 < np.mean(inside) < 0.95
+
+
+def test_global_forecast_with_and_without_regressors(spark, small_dir):
+    some = jobs.global_additive_forecast(spark, small_dir).toPandas()
+    assert some.regressor_effect.std() < 1e-9 and some.is_future.sum() == 50 and some.ds.is_unique
+    assert published(spark, "global_additive_accuracy").count() == 1
+    none = jobs.global_additive_forecast(spark, small_dir, regressors=[]).toPandas()
+    assert (none.regressor_effect == 0).all() and len(none) == len(some)
