@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.operators import additive, arima, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
@@ -279,7 +279,9 @@ def standard_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded exact-size 80/20 split of the modelling rows by (sku, date)."""
-    rows = materialized_modelling_rows(spark, data_dir).select("sku", "date")
+    weeks = sku_weekly_rollup(spark, data_dir).select("sku", "date")
+    place = F.row_number().over(Window.partitionBy("sku").orderBy("date"))
+    rows = materialize(weeks.withColumn("place", place).where("place > 4").drop("place"))
     return encoding.random_holdout_split(rows, ["sku", "date"])
 
 
@@ -556,7 +558,6 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     allm = reg.unionByName(glob)
     rank = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model"))
     mape_key = F.when(~F.isnan("mape"), F.col("mape")).asc_nulls_last()
-    from pyspark.sql import Window
     overall = Window.orderBy(mape_key, rank)
     in_scope = Window.partitionBy("scope").orderBy(mape_key, rank)
     return allm.select("model", "scope", F.col("n").cast("bigint").alias("n"), "r2", "rmse", "mape",
