@@ -1,35 +1,34 @@
 """Quality rules: counts of bad signs, and distance from how a language reads.
 
-A document fails the basic rules when it is very short or repeats itself. The
-others are compared with references for each language: two histograms, of
-character classes and of common words, whose Jensen-Shannon distance to the
-nearest language must stay under a limit. Texts too short for their
-histograms to mean anything are not judged by distance.
+A document fails the basic rules when it is very short or repeats itself, and
+longer ones also when symbols take up too much of them. The other rules compare
+it with references for each language that documents are marked with: two
+histograms, of character classes and of common words, whose Jensen-Shannon
+distance to the nearest language must stay under a limit. Texts too short for
+their histograms to mean anything, and texts in a language that no reference
+matches, are not judged by distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.llm.text import BLANKS, characters_of, let, words
-
-#: Common words of each language, those that carry grammar rather than content.
-COMMON_WORDS = {
-    "de": "der die und das in den von zu ist mit sich des auf für im ein eine nicht",
-    "en": "the of and to in a is that for it with as was on are by this at",
-    "es": "el la de que y en los se del las un por con una su para es al",
-    "fr": "le la de et les des en un une du que est pour qui dans au sur par",
-}
-LISTED = sorted({w for line in COMMON_WORDS.values() for w in line.split()})
+from salescast.llm.text import characters_of, let, words
+from salescast.session import materialize
 
 #: Character classes besides white space; letters are what is left.
 CLASSES = {"capitals": r"\p{Lu}+", "digits": "[0-9]+", "punctuation": r"[.,;:!?'\"()\-]+", "symbols": "[#*$%&|<>]+", "other": r"[^\p{L}0-9.,;:!?'\"()\-#*$%&|<> \x09-\x0D]+"}
 
 #: Fewer words than this fail, and so does a greater percentage of repeated words.
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: Texts with fewer words than this aren't compared with the references.
-MIN_COMPARED = 80
+#: Texts with fewer words than this aren't compared with the references. In
+#: longer ones, symbols may be this percentage of the characters, whatever the language.
+MIN_COMPARED, MAX_SYMBOLS_PERCENT = 80, 7
+#: Common words in a language's reference. A text is in the language if those that it
+#: has at least half as often make up this share of the reference; in related languages
+#: they make up less, even where a long text quotes some of the others.
+COMMON_WORDS, MATCHING_SHARE = 20, 0.6
 #: A distance may reach its limit, and its noise over the root of the number of words.
 CLASS_LIMIT, CLASS_NOISE, WORD_LIMIT, WORD_NOISE = 0.2, 1.0, 0.1, 5.5
 
@@ -56,13 +55,34 @@ def repeated_words(ws: Column) -> Column:
         let(mask(h), lambda m: covered(h, m))))
 
 
-def histograms(text: Column, ws: Column) -> tuple[Column, Column]:
-    """Counts of a text's characters by class, its letters last, and of the
-    common words among its words ``ws``."""
+def most_common(rows: DataFrame) -> DataFrame:
+    """The words with the greatest weight in each language, from rows (lang,
+    word, weight) in which a word may occur many times. Words with capitals or
+    anything but letters don't count."""
+    order = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
+    sums = rows.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
+    return sums.filter(F.col("word").rlike(r"^[\p{L}\p{M}&&[^\p{Lu}]]+$")).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= COMMON_WORDS)
+
+
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[str]:
+    """The words that are most common in any of the languages that documents
+    are marked with. Every document has the same weight, however long it is."""
+    rows = docs.select(F.col(lang_col).alias("lang"), words(F.col(text_col)).alias("ws")).filter(F.col("lang").isNotNull() & (F.size("ws") >= MIN_WORDS))
+    rows = rows.select("lang", F.floor(F.lit(1e9) / F.size("ws")).alias("weight"), F.explode("ws").alias("word"))
+    return sorted({r["word"] for r in most_common(rows).select("word").collect()})
+
+
+def histograms(text: Column, ws: Column, listed: list[str]) -> tuple[Column, Column]:
+    """Counts of a text's characters by class, its letters last, and of those
+    of its words ``ws`` that are ``listed``, by word. If none are, the text may
+    be in capitals, and case is ignored."""
     rare = F.regexp_replace(text, r"[\p{Ll} \x09-\x0D]+", "")
     classes = let(rare, lambda r: F.array(*[characters_of(r, p).cast("double") for p in CLASSES.values()], (F.length(F.array_join(ws, "")) - F.length(r)).cast("double")))
-    common = let(F.filter(ws, lambda w: w.isin(LISTED)), lambda found: F.transform(
-        F.array(*map(F.lit, LISTED)), lambda w: (F.size(found) - F.size(F.array_remove(found, w))).cast("double")))
+    count = lambda found, w: (F.size(found) - F.size(F.array_remove(found, w))).cast("long")
+    among = lambda ws: F.filter(ws, lambda w: w.isin(listed))
+    found = let(among(ws), lambda found: F.when(F.size(found) > 0, found).otherwise(among(F.transform(ws, F.lower))))
+    common = let(found, lambda found: F.map_from_entries(
+        F.transform(F.array_distinct(found), lambda w: F.struct(w, count(found, w)))))
     return classes, common
 
 
@@ -70,11 +90,12 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     """Every document's counts: the struct ``row`` holds it as it came, so its
     columns may have any names; beside it stand lang, n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words and the histograms ``classes`` and
-    ``common``. Null texts count as empty."""
+    ``common``. Null texts count as empty. Finds the languages' common words
+    first, in a job of its own."""
     text = F.coalesce(F.col(f"row.{text_col}"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \x09-\x0D]"))
     rows = docs.select(F.struct("*").alias("row")).select("row", text.alias("text"), words(text).alias("ws"), lines.alias("lines"))
-    classes, common = histograms(F.col("text"), F.col("ws"))
+    classes, common = histograms(F.col("text"), F.col("ws"), common_words(docs, text_col, lang_col))
     counts = F.struct(
         F.col(f"row.{lang_col}").alias("lang"), F.size("ws").cast("long").alias("n_words"), F.length(F.array_join("ws", "")).cast("long").alias("word_chars"),
         characters_of(F.col("text"), CLASSES["symbols"]).cast("long").alias("n_symbols"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -83,13 +104,16 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     return rows.select("row", F.explode(F.array(counts)).alias("counts")).select("row", "counts.*")
 
 
-def language_references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """For each language with a word list, the shares of character classes and
-    common words over all documents marked with it. One row a language."""
-    sums = lambda column, n: F.array(*[F.sum(F.col(column)[i]) for i in range(n)]).alias(column)
-    rows = measured.filter(F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(sums("classes", len(CLASSES) + 1), sums("common", len(LISTED)))
+def language_references(measured: DataFrame) -> dict[str, tuple[list[str], list[float], list[float]]]:
+    """For each language that documents are marked with, its common words, their
+    shares, and the shares of character classes, over all of these documents."""
+    rows = materialize(measured.filter(F.col("lang").isNotNull()).select("lang", "classes", "common"))
     share = lambda xs: [x / max(sum(xs), 1.0) for x in xs]
-    return {r["lang"]: (share(r["classes"]), share(r["common"])) for r in rows.orderBy("lang").collect()}
+    common = {}
+    for r in most_common(rows.select("lang", F.explode("common").alias("word", "weight"))).orderBy("lang", "place").collect():
+        common.setdefault(r["lang"], {})[r["word"]] = r["weight"]
+    classes = rows.groupBy("lang").agg(F.array(*[F.sum(F.col("classes")[i]) for i in range(len(CLASSES) + 1)]).alias("classes"))
+    return {r["lang"]: (list(common[r["lang"]]), share(common[r["lang"]].values()), share(r["classes"])) for r in classes.orderBy("lang").collect() if r["lang"] in common}
 
 
 def distance(counts: Column, shares: Column) -> Column:
@@ -100,27 +124,35 @@ def distance(counts: Column, shares: Column) -> Column:
     return let(total, lambda t: F.sqrt(F.greatest(F.aggregate(F.zip_with(counts, shares, lambda c, q: part(c / t, q)), F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0))))
 
 
-def judge(measured: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
+def judge(measured: DataFrame, references: dict[str, tuple[list[str], list[float], list[float]]]) -> DataFrame:
     """Adds base_failed, class_distance, word_distance and kept.
 
-    A document is compared with the language whose listed words it has most
-    of, not with the one it is marked with. The sampling noise of a histogram
+    A document is compared with the language whose common words it uses most
+    alike, not with the one it is marked with. The sampling noise of a histogram
     falls with the root of the number of words, and so do the limits. Short
-    texts, failed ones, and all of them if there are no references, have null
-    distances and are judged by the basic rules alone."""
+    texts, failed ones, and those that lack most of that language's common
+    words have null distances and are judged by the other rules alone."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed)
-    nothing = F.lit(None).cast("double")
-    if not references:
-        return rows.withColumns({"class_distance": nothing, "word_distance": nothing, "kept": ~failed})
-    listed = {lang: [i for i, w in enumerate(LISTED) if w in COMMON_WORDS[lang].split()] for lang in references}
-    score = lambda lang: sum((F.col("common")[i] for i in listed[lang][1:]), F.col("common")[listed[lang][0]])
-    array = lambda xs: F.array(*map(F.lit, xs))
-    nearest = F.array_max(F.array(*[F.struct(score(lang).alias("score"), F.lit(-k).alias("k")) for k, lang in enumerate(references)]))["k"]
-    pick = lambda part: F.get(F.array(*[array(r[part]) for r in references.values()]), -F.col("nearest"))
-    compared = ~F.col("base_failed") & (F.col("n_words") >= MIN_COMPARED)
-    rows = rows.withColumn("nearest", nearest)
-    rows = rows.withColumns({"class_distance": F.when(compared, distance(F.col("classes"), pick(0))), "word_distance": F.when(compared, distance(F.col("common"), pick(1)))})
+    long = ~failed & (F.col("n_words") >= MIN_COMPARED)
+    array = lambda xs, kind: F.array(*map(F.lit, xs)).cast(f"array<{kind}>")
+    known = F.array(*[F.struct(array(ws, "string").alias("words"), array(shares, "double").alias("shares"), array(classes, "double").alias("classes"))
+                      for ws, shares, classes in references.values()])
+
+    def likeness(r: Column) -> Column:
+        counts = F.transform(r["words"], lambda w: F.coalesce(F.col("common")[w], F.lit(0)).cast("double"))
+        total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
+        used = lambda c: let(total(c), lambda t: total(F.zip_with(c, r["shares"], lambda n, q: F.when((n > 0) & (2 * n >= q * t), q).otherwise(0.0))))
+        return let(counts, lambda c: F.struct(distance(c, r["shares"]).alias("distance"), r["classes"].alias("classes"), used(c).alias("share")))
+
+    nothing = F.lit(None).cast("struct<distance:double,classes:array<double>,share:double>")
+    nearest = F.when(long, F.array_min(F.transform(known, likeness))) if references else nothing
+    # generated rows, as in measure(), so that this is computed once
+    rows = rows.select("*", F.explode(F.array(nearest)).alias("nearest"))
+    matches = F.col("nearest.share") >= MATCHING_SHARE
+    distances = F.struct(F.when(matches, distance(F.col("classes"), F.col("nearest.classes"))).alias("class_distance"), F.when(matches, F.col("nearest.distance")).alias("word_distance"))
+    rows = rows.select(*measured.columns, "base_failed", F.explode(F.array(distances)).alias("d")).select(*measured.columns, "base_failed", "d.*")
     noise = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
     strange = (F.col("class_distance") > CLASS_LIMIT + CLASS_NOISE * noise) | (F.col("word_distance") > WORD_LIMIT + WORD_NOISE * noise)
-    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).drop("nearest")
+    symbols = (F.col("n_words") >= MIN_COMPARED) & (100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("word_chars"))
+    return rows.withColumn("kept", ~F.col("base_failed") & ~symbols & ~F.coalesce(strange, F.lit(False)))

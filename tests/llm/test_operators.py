@@ -78,6 +78,34 @@ def test_quality_counts(docs, texts, nothing):
     assert quality.judge(quality.measure(nothing), {}).count() == 0
 
 
+def made_up_language(seed, size, flat=False):
+    """A text in a made-up language: 20 common words, in their usual shares or
+    ``flat``ter ones, among many rare ones. Every fifth seed has English ones."""
+    letters = "abcdefghijklmnopqrstuvwxyz"[seed % 5 :: 5]
+    word = lambda n: "".join(random.choice(list(letters), n))
+    random = np.random.default_rng(seed % 5)
+    common = [word(3) + letters[i % 5] * (i // 5) for i in range(20)]
+    if seed % 5 == 0:
+        common = "the of and to a in is that it for with as was on are by this at be not".split()
+    random = np.random.default_rng(seed)
+    shares = 1 / np.arange(1, 21) ** (0.4 if flat else 1)
+    return " ".join(random.choice(common, p=shares / shares.sum()) if random.random() < 0.4 else word(random.integers(5, 9)) for _ in range(size)) + "."
+
+
+def kept_documents(spark, rows):
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id string, text string, lang string"))
+    return {r["doc_id"] for r in quality.judge(measured, quality.language_references(measured)).filter("kept").select("row.doc_id").collect()}
+
+
+def test_quality_keeps_clean_texts_of_any_language(spark):
+    rows = [(f"{lang} {i}", made_up_language(5 * i + k, 400), lang) for k, lang in enumerate(["en", "it", "xx"]) for i in range(6)]
+    rows += [("unmarked", made_up_language(3, 900), None), ("marked wrongly", made_up_language(4, 900), "en")]
+    clean = {r[0] for r in rows}
+    # made-up menus and symbol clutter
+    rows += [("menu", made_up_language(8, 300).replace(" ", " | "), None), ("clutter", made_up_language(10, 300).replace(" ", "$$$ "), "en")]
+    assert kept_documents(spark, rows) == clean
+
+
 def test_simhash_groups(docs, texts, nothing):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
 
