@@ -30,7 +30,9 @@ MIN_COMPARED, MAX_SYMBOLS_PERCENT = 80, 7
 #: they make up less, even where a long text quotes some of the others.
 COMMON_WORDS, MATCHING_SHARE = 20, 0.6
 #: A distance may reach its limit, and its noise over the root of the number of words.
-CLASS_LIMIT, CLASS_NOISE, WORD_LIMIT, WORD_NOISE = 0.2, 1.0, 0.1, 5.5
+#: The limits leave room for what differs between kinds of text however long they are:
+#: manuals and licences lie up to 0.4 from the average of invented prose.
+CLASS_LIMIT, CLASS_NOISE, WORD_LIMIT, WORD_NOISE = 0.5, 1.0, 0.45, 5.5
 
 
 def repeated_words(ws: Column) -> Column:

@@ -106,6 +106,11 @@ def test_quality_keeps_clean_texts_of_any_language(spark):
     assert kept_documents(spark, rows) == clean
 
 
+def test_quality_keeps_long_texts_of_another_register(spark):
+    rows = [(str(i), made_up_language(5 * i, 3000), "en") for i in range(8)] + [("manual", made_up_language(50, 20000, flat=True), "en")]
+    assert kept_documents(spark, rows) == {r[0] for r in rows}
+
+
 def test_simhash_groups(docs, texts, nothing):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
 
