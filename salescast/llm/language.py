@@ -102,6 +102,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score (0 to 1) and acceptance of each text."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         cost = self.cross_entropy([t or "" for t in texts])
         blank = np.isnan(cost[:, 0])
         best = np.argmin(np.where(np.isnan(cost), 0, cost), axis=1)
@@ -114,8 +116,11 @@ class LanguageModel:
 def fit(texts: dict[str, list[str]]) -> LanguageModel:
     """Fits a model per language. A third of the texts, which the models don't
     learn from at first, calibrate the scores and the limits beyond which a
-    text is rejected as being in none of the languages."""
+    text is rejected as being in none of the languages. Without any language,
+    the model knows none, and every text is ``und``."""
     languages = sorted(texts)
+    if not languages:
+        return LanguageModel([], [], np.empty(0, np.uint64), np.empty((0, 0)), 1.0, np.empty(0))
     model = _fit(languages, [[t for i, t in enumerate(texts[x]) if i % 3] or texts[x] for x in languages])
     held = [(t, k) for k, x in enumerate(languages) for i, t in enumerate(texts[x]) if i % 3 == 0]
     cost = np.concatenate([model.cross_entropy([t for t, _ in held[i : i + 50]]) for i in range(0, len(held), 50)])

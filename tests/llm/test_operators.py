@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from pyspark.sql import functions as F
-from salescast.llm import chat, fingerprints, language, mixture, passages, quality, simhash, toxicity, weak_labels
+from salescast.llm import chat, fingerprints, language, mixture, passages, quality, queries, simhash, toxicity, weak_labels
 from salescast.llm.components import components
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll larch marsh north ocean pearl".split()
@@ -227,6 +227,13 @@ def test_language_models_tell_made_up_languages_apart(spark):
     assert not got[5]["accepted"] and got[1]["accepted"]
 
 
+def test_without_languages_all_texts_are_undetermined(spark, docs, nothing, tmp_path):
+    for name, table in (("unmarked", docs.withColumn("lang", F.lit(None).cast("string"))), ("empty", nothing)):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        found = queries.document_languages(spark, str(tmp_path / name)).collect()
+        assert len(found) == table.count() and all((r["lang_pred"], r["score"], r["accepted"]) == ("und", 0.0, False) for r in found)
+
+
 def test_toxicity_knows_misspellings():
     clean = [prose(i, 80) for i in range(60)]
     toxic = [prose(i, 40) + " blorgh" + "xyz"[i % 3] + " " + prose(i + 500, 40) for i in range(60)]  # a made-up insult
