@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.llm import fingerprints, language, mixture, passages, quality, segmentation, simhash, toxicity, weak_labels
+from salescast.llm import fingerprints, language, merges, mixture, passages, quality, resampling, segmentation, simhash, toxicity, weak_labels
 from salescast.llm.samples import sample_texts
 from salescast.session import materialize
 
@@ -82,3 +82,16 @@ def text_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = segmentation.sample_segmentations(documents(spark, sf_dir), model, decoded=True)
     return found.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+
+
+def target_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter drawn by it."""
+    drawn = resampling.resample(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def text_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    found = merges.encode_texts(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), decoded=True)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
