@@ -16,21 +16,25 @@ model of Taylor and Letham (2018):
   Gaussian prior of scale 10 (an L2 penalty), and k and m one of scale 5;
 * the noise scale is re-estimated from the residuals between passes.
 
-The fit is a small dense problem per series (rows = weeks), solved with
-accelerated proximal gradient steps in NumPy inside ``applyInPandas``.
+The fit is a small dense problem per series (rows = weeks), solved in NumPy
+inside ``applyInPandas``: the terms with a Gaussian prior follow from the trend
+changes, which are left as a lasso problem in 25 unknowns.
 Extra regressors enter as one linear term each, standardised on the training
 rows. ``fit`` returns the models as a table, from which ``predict`` forecasts.
 
 Outputs are in the original scale, and their parts add up to yhat. The 80% band
 covers single weeks: noise, and beyond the training rows an uncertainty of the
 trend that widens with the distance, from its slope's posterior variance and
-from changes as frequent and as large as those found so far.
+from changes as frequent and as large as those found so far. Real series change
+more than that, so the band is widened by what it missed of the last
+``HOLD_OUTS`` times ``HELD_OUT`` training rows, forecast from the rows before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import numpy as np
 import pandas as pd
@@ -51,6 +55,8 @@ YEARLY_ORDER = 10
 WEEKLY_ORDER = 3
 Z80 = 1.2815515655446004
 EPOCH = dt.date(1970, 1, 1)
+# Rows that a rolling hold-out forecasts, how many of them widen the band, and the fewest rows that they are forecast from.
+HELD_OUT, HOLD_OUTS, LEAST_ROWS = 50, 2, 60
 
 
 def fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -93,31 +99,47 @@ def design(days: np.ndarray, t: np.ndarray, cps: np.ndarray, yearly: bool,
     return X, where, np.array(prec), np.array(l1, dtype=bool)
 
 
-def fit_map(X: np.ndarray, y: np.ndarray, prec: np.ndarray, l1: np.ndarray,
-            passes: int = 3, iters: int = 3000) -> tuple[np.ndarray, float]:
+def lasso(A: np.ndarray, b: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
+    """The minimum of x A x / 2 - b x + penalty |x|. With every unknown's sign
+    settled, or the unknown 0, it solves a linear system; on the way there the
+    first to change its sign stays at 0, and from there the one that pulls
+    hardest is let go."""
+    x, sign = start.copy(), np.sign(start)
+    A = A + np.eye(len(A)) * 1e-12 * np.trace(A)
+    for _ in range(40 * len(x)):
+        on = np.flatnonzero(sign)
+        goal = np.zeros(len(x))
+        goal[on] = np.linalg.solve(A[np.ix_(on, on)], b[on] - penalty * sign[on])
+        turned = on[sign[on] * goal[on] <= 0]
+        if len(turned):
+            share = x[turned] / (x[turned] - goal[turned] + 1e-300 * sign[turned])
+            first = int(share.argmin())
+            x += share[first] * (goal - x)
+            x[turned[first]] = sign[turned[first]] = 0.0
+            continue
+        x, pull = goal, b - A @ goal
+        pull[on] = 0.0
+        hardest = int(np.abs(pull).argmax()) if len(x) else 0
+        if not len(x) or abs(pull[hardest]) <= penalty * (1 + 1e-9):
+            break
+        sign[hardest] = np.sign(pull[hardest])
+    return x
+
+
+def fit_map(X: np.ndarray, y: np.ndarray, prec: np.ndarray, l1: np.ndarray, passes: int = 3) -> tuple[np.ndarray, float]:
     """MAP coefficients under Gaussian noise, L2 priors (``prec``) and a
-    Laplace prior on the ``l1`` columns, by FISTA; sigma is re-estimated
-    from the residuals between passes."""
-    beta = np.linalg.lstsq(X.T @ X + np.diag(prec + 1e-6), X.T @ y, rcond=None)[0]
-    sigma = max(float(np.std(y - X @ beta)), 1e-3)
-    lam = 1.0 / CHANGEPOINT_SCALE
+    Laplace prior on the ``l1`` columns; sigma is re-estimated from the
+    residuals between passes."""
     xtx, xty = X.T @ X, X.T @ y
+    beta = np.linalg.lstsq(xtx + np.diag(prec + 1e-6), xty, rcond=None)[0]
+    sigma = max(float(np.std(y - X @ beta)), 1e-3)
     for _ in range(passes):
-        s2 = sigma ** 2
-        lip = float(np.linalg.eigvalsh(xtx).max()) / s2 + float(prec.max() if len(prec) else 0.0) + 1e-12
-        step = 1.0 / lip
-        z, b_prev, tk = beta.copy(), beta.copy(), 1.0
-        for _ in range(iters):
-            grad = (xtx @ z - xty) / s2 + prec * z
-            b = z - step * grad
-            b[l1] = np.sign(b[l1]) * np.maximum(np.abs(b[l1]) - step * lam, 0.0)
-            t_next = (1.0 + np.sqrt(1.0 + 4.0 * tk * tk)) / 2.0
-            z = b + ((tk - 1.0) / t_next) * (b - b_prev)
-            if np.max(np.abs(b - b_prev)) < 1e-10:
-                b_prev = b
-                break
-            b_prev, tk = b, t_next
-        beta = b_prev
+        H, g = xtx / sigma ** 2 + np.diag(prec), xty / sigma ** 2
+        # the other terms at their best are linear in the trend changes
+        others = np.linalg.solve(H[~l1][:, ~l1], np.column_stack([H[~l1][:, l1], g[~l1]]))
+        across = H[l1][:, ~l1]
+        changes = lasso(H[l1][:, l1] - across @ others[:, :-1], g[l1] - across @ others[:, -1], 1.0 / CHANGEPOINT_SCALE, beta[l1])
+        beta[l1], beta[~l1] = changes, others[:, -1] - others[:, :-1] @ changes
         sigma = max(float(np.std(y - X @ beta)), 1e-3)
     return beta, sigma
 
@@ -167,6 +189,22 @@ def fit_one(ds: np.ndarray, y: np.ndarray, effects: Effects, extra: np.ndarray)
     }
 
 
+def widening(ds: np.ndarray, y: np.ndarray, effects: Effects, extra: np.ndarray) -> float:
+    """How many times wider the band has to be to hold 80% of each hold-out,
+    at least 1. The plain band counts as one more hold-out that it fits."""
+    found = []
+    for k in range(1, HOLD_OUTS + 1):
+        end = len(ds) - HELD_OUT * k
+        if end < LEAST_ROWS:
+            break
+        after = slice(end, end + HELD_OUT)
+        ahead = predict_one(fit_one(ds[:end], y[:end], effects, extra[:end]), ds[after], effects, np.full_like(extra[after], np.nan))
+        found.append(np.abs(y[after] - ahead["yhat"]) / np.maximum(ahead["yhat_upper"] - ahead["yhat"], 1e-12))
+    if not found:
+        return 1.0
+    return max(1.0, math.sqrt((1 + len(found) * float(np.quantile(np.concatenate(found), 0.8)) ** 2) / (1 + len(found))))
+
+
 def predict_one(model: dict, ds: np.ndarray, effects: Effects, extra: np.ndarray) -> pd.DataFrame:
     """The parts of a fitted model's forecast on any dates."""
     t, (X, where, _, _) = _columns(model, ds, effects, extra)
@@ -174,7 +212,7 @@ def predict_one(model: dict, ds: np.ndarray, effects: Effects, extra: np.ndarray
     part = {name: X[:, at] @ beta[at] * scale for name, at in where.items()}
     yhat = np.sum(list(part.values()), axis=0)
     ahead = np.maximum(t - 1.0, 0.0)
-    wide = Z80 * scale * np.sqrt(np.maximum(np.polynomial.polynomial.polyval(ahead, model["variance"]), model["variance"][0]))
+    wide = model.get("widening", 1.0) * Z80 * scale * np.sqrt(np.maximum(np.polynomial.polynomial.polyval(ahead, model["variance"]), model["variance"][0]))
     return pd.DataFrame({"ds": ds, "yhat": yhat, "yhat_lower": yhat - wide, "yhat_upper": yhat + wide, "trend": part["base"] + part["delta"],
                          "yearly": part["yearly"], "weekly": part["weekly"], "holiday_effect": part["holiday"], "regressor_effect": part["regressor"]})
 
@@ -203,7 +241,8 @@ def fit(rows: DataFrame, effects: Effects, key: list[str], regressors: list[str]
 
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
-        model = fit_one(pdf["ds"].to_numpy(), pdf["y"].to_numpy(float), effects, pdf[extra].to_numpy(float))
+        told = pdf["ds"].to_numpy(), pdf["y"].to_numpy(float), effects, pdf[extra].to_numpy(float)
+        model = fit_one(*told) | {"widening": widening(*told)}
         return pdf[key].head(1).assign(model=json.dumps(model))
 
     rows = rows.where(F.col("y").isNotNull()).select(*key, "ds", "y", *extra)
@@ -226,4 +265,22 @@ def predict(models: DataFrame, frame: DataFrame, effects: Effects, key: list[str
     values = ["yhat", "yhat_lower", "yhat_upper", "trend", "yearly", "weekly", "holiday_effect", "regressor_effect"]
     schema = T.StructType([*frame.select(*key, "ds").schema.fields, *[T.StructField(c, T.DoubleType()) for c in values]])
     names = schema.names
-    return models.groupBy(*key).cogroup(frame.select(*key, "ds", *extra).groupBy(*key)).applyInPandas(one, schema)
+    left, right = spread_groups(models, key), spread_groups(frame.select(*key, "ds", *extra), key)
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(one, schema)
+
+
+def with_cutoffs(series: DataFrame, key: list[str], ahead: int = 50, every: int = 25, first: int = 150) -> DataFrame:
+    """The rows of each series up to ``ahead`` rows after each of its cutoffs,
+    once for each: ``cutoff`` is the date of the last row to train on, and
+    ``step`` counts the rows after it (0 or less before).
+
+    The last cutoff is ``ahead`` rows before the series' end, others lie every
+    ``every`` rows before it, down to row ``first``. Shorter series and those
+    with a null y are left out."""
+    whole = Window.partitionBy(*key)
+    rows = series.select(*key, "ds", "y", F.row_number().over(whole.orderBy("ds")).alias("_row"), F.count("*").over(whole).alias("_n"), F.count("y").over(whole).alias("_known"))
+    rows = rows.where("_n = _known").drop("_known")
+    last = F.col("_n") - ahead - F.col("_row")
+    cutoffs = rows.where((last >= 0) & (last % every == 0) & (F.col("_row") >= first)).select(*key, F.col("ds").alias("cutoff"), F.col("_row").alias("_cutoff"))
+    step = (F.col("_row") - F.col("_cutoff")).cast("int")
+    return rows.join(cutoffs, key).where(step <= ahead).select(*key, "cutoff", "ds", step.alias("step"), "y")

@@ -21,24 +21,23 @@ def forecast_date_frame(series: DataFrame, key: list[str] | None = None, n_futur
     fewer give no rows."""
     key = key or ["series_id"]
     back = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("ds").desc()))
-    train = series.select(*key, "ds").withColumn("_back", back).where(F.col("_back") > n_future).drop("_back")
-    past = train.withColumn("is_future", F.lit(False))
-    if n_future <= 0:
-        return past
-    last = train.groupBy(*key).agg(F.max("ds").alias("_last"))
-    future = last.select(
-        *key, F.explode(F.sequence(F.lit(1), F.lit(n_future))).alias("_k"), "_last"
-    ).select(*key, F.date_add("_last", F.col("_k") * 7).alias("ds"), F.lit(True).alias("is_future"))
-    return past.unionByName(future)
+    return _with_future(series.select(*key, "ds").withColumn("_back", back).where(F.col("_back") > n_future), key, n_future, [])
+
+
+def _with_future(train: DataFrame, key: list[str], n_future: int, others: list[str]) -> DataFrame:
+    """Training dates, and after the last one (``_back`` is ``n_future`` + 1)
+    the weeks to forecast."""
+    ahead = F.when(F.col("_back") == n_future + 1, F.sequence(F.lit(0), F.lit(n_future))).otherwise(F.array(F.lit(0)))
+    rows = train.select(*key, "ds", *others, F.explode(ahead).alias("_ahead"))
+    return rows.select(*key, F.date_add("ds", F.col("_ahead") * 7).alias("ds"), (F.col("_ahead") > 0).alias("is_future"), *others)
 
 
 def future_regressor_frame(regressor_series: DataFrame, regressors: list[str], n_future: int = 50) -> DataFrame:
     """The forecast frame of one series with every regressor held at its
     mean over all of the series' weeks (test weeks included)."""
-    g = regressor_series.withColumn("_one", F.lit(1))
-    frame = forecast_date_frame(g.select("_one", "ds"), ["_one"], n_future)
-    means = g.groupBy("_one").agg(F.count("ds").alias("_weeks"), *[F.avg(c).alias(c) for c in regressors])
-    return frame.join(means, "_one", "left").select("ds", "is_future", *regressors)
+    one = Window.partitionBy(F.lit(1))  # a row a week
+    rows = regressor_series.select("ds", *[F.avg(c).over(one).alias(c) for c in regressors], F.row_number().over(one.orderBy(F.col("ds").desc())).alias("_back"))
+    return _with_future(rows.where(F.col("_back") > n_future), [], n_future, regressors)
 
 
 def holiday_effect_days(holidays: DataFrame) -> DataFrame:

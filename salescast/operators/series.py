@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.operators.weekly import HIERARCHY_LEVELS, checked_days, exclude_year, sku_weekly_rollup
+from salescast.operators.weekly import HIERARCHY_LEVELS, sku_weekly_rollup
 
 REGRESSORS = ["price_unit", "promotion_flag", "delivery_days", "stock_available"]
 
@@ -23,12 +23,7 @@ def series_rollup(daily: DataFrame, exclude: int | None = 2025, strict: bool = T
     """SKU-weeks on the series path: null dates dropped, a malformed date
     stops the job (``strict``), and daily rows of year ``exclude`` removed
     before bucketing."""
-    rows = daily.where(F.col("date").isNotNull())
-    if strict:
-        rows = checked_days(rows, exclude)
-    elif exclude is not None:
-        rows = exclude_year(rows, exclude)
-    return sku_weekly_rollup(rows, strict=strict)
+    return sku_weekly_rollup(daily, strict=strict, exclude=exclude)
 
 
 def global_weekly_series(rollup: DataFrame) -> DataFrame:
@@ -44,22 +39,19 @@ def global_regressor_series(rollup: DataFrame, regressors: list[str] | None = No
         F.avg("avg_weekly_sales").alias("y"), *[F.avg(c).alias(c) for c in regressors])
 
 
-def weekly_grid(bounds: DataFrame, keys: list[str], lo: str = "lo", hi: str = "hi") -> DataFrame:
-    """Every 7th day from ``lo`` to ``hi`` (both included) per key row."""
-    return bounds.select(
-        *keys, F.explode(F.sequence(F.col(lo), F.col(hi), F.expr("INTERVAL 7 DAYS"))).alias("ds"))
-
-
 def densify(series: DataFrame, keys: list[str], ds: str = "ds") -> DataFrame:
     """Fills every missing week between each series' first and last week,
-    with the series' other columns null there. Adds ``observed``."""
-    bounds = series.groupBy(*keys).agg(F.min(ds).alias("lo"), F.max(ds).alias("hi"))
-    grid = weekly_grid(bounds, keys)
-    if ds != "ds":
-        grid = grid.withColumnRenamed("ds", ds)
-    marked = series.withColumn("observed", F.lit(True))
-    return (grid.join(marked, keys + [ds], "left")
-            .withColumn("observed", F.coalesce(F.col("observed"), F.lit(False))))
+    with the series' other columns null there. Adds ``observed``.
+
+    Every row stands for itself and the empty weeks up to the series' next
+    row, so one sorted pass fills all gaps."""
+    following = F.lead(ds).over(Window.partitionBy(*keys).orderBy(ds))
+    week = F.expr("INTERVAL 7 DAYS")
+    weeks = F.when(following > F.date_add(ds, 7), F.sequence(F.col(ds), F.date_sub(following, 7), week)).otherwise(F.array(ds))
+    rows = series.withColumn("_weeks", weeks).select("*", F.posexplode("_weeks").alias("_gap", "_week"))
+    seen = F.col("_gap") == 0
+    others = [F.when(seen, F.col(c)).alias(c) for c in series.columns if c not in (*keys, ds)]
+    return rows.select(*keys, F.col("_week").alias(ds), *others, seen.alias("observed"))
 
 
 def global_weekly_series_dense(global_series: DataFrame) -> DataFrame:
@@ -76,15 +68,17 @@ def sku_weekly_series_dense(rollup: DataFrame) -> DataFrame:
     return densify(s, ["sku"]).select("sku", "ds", "y", "observed")
 
 
-def hierarchy_node_series(rollup: DataFrame, levels: list[str] | None = None) -> DataFrame:
+def hierarchy_node_series(rollup: DataFrame, levels: list[str] | None = None, whole: bool = False) -> DataFrame:
     """Per (level, member, week): mean of the SKU weekly means of that
-    member's SKU-weeks and how many SKU-weeks there were."""
+    member's SKU-weeks and how many SKU-weeks there were. With ``whole`` the
+    global series is a member ``all`` of the level ``global``."""
     levels = levels or HIERARCHY_LEVELS
+    top = [F.struct(F.lit("global").alias("level"), F.lit("all").alias("member"))] * whole
     fanned = rollup.select(
         F.col("date").alias("ds"), "avg_weekly_sales",
         F.explode(F.array(*[
             F.struct(F.lit(lv).alias("level"), F.col(lv).alias("member")) for lv in levels
-        ])).alias("node"),
+        ], *top)).alias("node"),
     ).select("node.level", "node.member", "ds", "avg_weekly_sales").where(F.col("member").isNotNull())
     return fanned.groupBy("level", "member", "ds").agg(
         F.avg("avg_weekly_sales").alias("y"), F.count(F.lit(1)).alias("n_skus"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.cleaning import nan_to_null
-from salescast.functions.dates import checked, parse_day, season, strict_day, week_ending, year_bounds
+from salescast.functions.dates import parse_day, season, strict_day, week_ending, year_bounds
 from salescast.session import materialize
 
 # Measures averaged per SKU-week (units_sold becomes avg_weekly_sales).
@@ -49,14 +49,6 @@ def exclude_year(daily: DataFrame, year: int = 2025, date_col: str = "date") ->
     return daily.where(c.isNull() | (c < F.lit(lo)) | (c >= F.lit(hi)))
 
 
-def checked_days(daily: DataFrame, exclude: int | None = 2025) -> DataFrame:
-    """Daily rows outside year ``exclude``, after every date was parsed: a
-    malformed one stops the job, also in a row that is left out for its year or
-    its missing SKU."""
-    outside = F.lit(True) if exclude is None else F.coalesce(F.year(parse_day("date")) != exclude, F.lit(True))
-    return daily.withColumn("sku", checked(F.col("sku"), "date")).where(checked(outside, "date"))
-
-
 def first_seen(value: str, day: str = "sale_day") -> Column:
     """Non-null value from the earliest day, ties going to the smallest value."""
     v = F.col(value)
@@ -68,29 +60,33 @@ def most_frequent(value: str) -> Column:
     return F.mode(F.col(value), deterministic=True)
 
 
-def sku_weekly_rollup(daily: DataFrame, date_col: str = "date", strict: bool = False) -> DataFrame:
+def sku_weekly_rollup(daily: DataFrame, date_col: str = "date", strict: bool = False, exclude: int | None = None) -> DataFrame:
     """One row per observed (sku, week): means of the measures, the summed
     delivered quantity, first-seen brand/segment/category and most frequent
     channel/region/pack type. ``date`` is the week's closing Sunday.
 
-    NaN counts as missing; every row counts, repeated rows included.
+    NaN counts as missing; every row counts, repeated rows included. Days of
+    year ``exclude`` are left out. With ``strict`` a malformed date stops the
+    job, also in a row that is left out for its year or its missing SKU.
     """
-    parser = strict_day if strict else parse_day
-    # rows whose date does not parse fall into a null week, dropped after
-    # the aggregation, so the parse runs once per row
-    rows = (
-        daily.where(F.col(date_col).isNotNull() & F.col("sku").isNotNull())
-        .withColumn("sale_day", parser(F.col(date_col)))
-        .withColumn("week", week_ending(F.col("sale_day")))
-    )
+    rows = daily.where(F.col(date_col).isNotNull())
+    if not strict:
+        rows = rows.where(F.col("sku").isNotNull())
+    rows = rows.withColumn("sale_day", (strict_day if strict else parse_day)(F.col(date_col)))
+    week = week_ending(F.col("sale_day"))
+    rows = rows.withColumn("week", week if exclude is None else F.when(F.year("sale_day") != exclude, week))
     aggs = [F.avg(nan_to_null("units_sold")).alias("avg_weekly_sales")]
     aggs += [F.avg(nan_to_null(F.col(c).cast("double"))).alias(c) for c in MEAN_MEASURES]
     aggs.append(F.coalesce(F.sum("delivered_qty"), F.lit(0).cast("bigint")).alias("delivered_qty"))
     aggs += [first_seen(c).alias(c) for c in FIRST_ATTRIBUTES]
     aggs += [most_frequent(c).alias(c) for c in MODE_ATTRIBUTES]
+    # groups without a SKU or week go by their number of usable rows: a
+    # condition on the week itself would move below the aggregation and parse
+    # every date a second time
+    usable = F.count(F.when(F.col("sku").isNotNull(), F.col("week")))
     return (
-        rows.groupBy("sku", "week").agg(*aggs)
-        .where(F.col("week").isNotNull())
+        rows.groupBy("sku", "week").agg(*aggs, usable.alias("usable"))
+        .where(F.col("usable") > 0)
         .withColumnRenamed("week", "date")
         .select(*PANEL_COLUMNS)
     )

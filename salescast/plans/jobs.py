@@ -9,10 +9,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salescast.functions.metrics import error_metrics
 from salescast.operators import additive, arima, backtest, calendar_features, encoding, history, recurrent, regression, series, weekly
 from salescast.session import materialize, publish, run_dir
 from salescast.streaming import incremental
-from salescast.sources import csv_files, feed_csv, tables
+from salescast.sources import csv_files, feed_csv, model_store, tables
 
 
 # ---------------------------------------------------------------- weekly panel
@@ -312,10 +313,8 @@ def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def _demand_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     train, test = _split_rows(spark, data_dir)
-    model = regression.fit(train, name)
-    path = os.path.join(run_dir(spark, "models"), name)
-    regression.save(model, path)
-    return regression.predict(regression.load(path), test, ["sku", "date"])
+    saved = model_store.save(spark, regression.fit(train, name), f"panel/{name}", data_dir)
+    return regression.predict(saved.load(), test, ["sku", "date"])
 
 
 def linear_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +335,7 @@ def boosted_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_model_training(spark: SparkSession, data_dir: str,
                               names: list[str] | None = None) -> DataFrame:
     """Writes the feature table, reads it back, trains every named model on
-    one split, saves each model under its name and reports R2, RMSE and
+    one split, saves each as the newest version of its name and reports R2, RMSE and
     MAPE per model. Unknown names are rejected before any fit."""
     names = names or list(regression.MODEL_NAMES)
     regression.check_names(names)
@@ -344,11 +343,10 @@ def regression_model_training(spark: SparkSession, data_dir: str,
     train = train.persist()
     test = test.persist()
     n_train, n_test = train.count(), test.count()
-    models_dir = run_dir(spark, "models")
     results = []
     for name in names:
         model = regression.fit(train, name)
-        regression.save(model, os.path.join(models_dir, name))
+        model_store.save(spark, model, f"panel/{name}", data_dir)
         preds = regression.predict(model, test, ["sku", "date"])
         results.append(regression.score(preds).select(
             F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("n_train"),
@@ -356,11 +354,10 @@ def regression_model_training(spark: SparkSession, data_dir: str,
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    path = os.path.join(models_dir, "_leaderboard")
-    out.write.parquet(path)
+    out = publish(out, "regression_leaderboard")
     train.unpersist()
     test.unpersist()
-    return spark.read.parquet(path)
+    return out
 
 
 COMING_WEEK_FEATURES = ["lag_1", "lag_4", "prev_mean_4", "prev_category_avg", "prev_segment_avg", "prev_brand_avg"]
@@ -380,9 +377,8 @@ def next_week_sku_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- extract files
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    # asked of Spark, which knows every kind of path that it can read
-    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, "sales_feed_lines"))
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    path = tables.table_path(data_dir, "sales_feed_lines")
+    if not tables.exists(spark, path):
         raise feed_csv.FeedInputMissing(f"no extract input at {path}")
     return tables.feed_lines(spark, data_dir)
 
@@ -501,6 +497,21 @@ def additive_forecast_accuracy(spark: SparkSession, data_dir: str, n_future: int
     return backtest.series_metrics(paired, ["series_id"])
 
 
+def additive_cross_validation(spark: SparkSession, data_dir: str, n_future: int = 50) -> DataFrame:
+    """Rolling-origin check of the additive forecast: fitted anew at several
+    cutoffs of each demand series, it forecasts the ``n_future`` rows after them.
+    Accuracy and the share of actual values within the band go to the table
+    ``additive_cross_validation_accuracy``, a row for each step."""
+    key = ["series_id", "cutoff"]
+    rows = materialize(additive.with_cutoffs(tables.demand_series(spark, data_dir), ["series_id"], n_future))
+    effects, held_out = _holiday_effects(spark, data_dir), rows.where("step > 0")
+    forecast = additive.predict(additive.fit(rows.where("step <= 0"), effects, key), held_out, effects, key)
+    out = publish(held_out.join(forecast, [*key, "ds"]).select(*key, "ds", "step", "y", "yhat", "yhat_lower", "yhat_upper"), "additive_cross_validation")
+    within = F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double"))
+    publish(out.groupBy("step").agg(*error_metrics(["r2", "mae", "mse"]), within.alias("within_band")), "additive_cross_validation_accuracy")
+    return out
+
+
 # ---------------------------------------------------------------- ARIMA order search
 
 def _orders(spark: SparkSession, data_dir: str) -> list[tuple[int, int, int]]:
@@ -510,18 +521,23 @@ def _orders(spark: SparkSession, data_dir: str) -> list[tuple[int, int, int]]:
     return [(r.p, r.d, r.q) for r in rows]
 
 
+def _searched_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global series and those of every category, segment and brand."""
+    return series.hierarchy_node_series(_series_rollup(spark, data_dir), whole=True).select("level", "member", "ds", "y")
+
+
 def arima_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk-forward MSE of every grid order for every category, segment and
-    brand series."""
-    nodes = hierarchy_node_series(spark, data_dir).select("level", "member", "ds", "y")
+    """Walk-forward MSE of every grid order for the global series and every
+    category, segment and brand series."""
+    nodes = _searched_series(spark, data_dir)
     path = os.path.join(run_dir(spark, "arima_grid"), "scores")
     arima.grid_scores(nodes, _orders(spark, data_dir), ["level", "member"]).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best ARIMA order per category, segment and brand series by lowest
-    walk-forward MSE (ties to the first order in (p, d, q) order)."""
+    """Best ARIMA order of the global series and of every category, segment and
+    brand series by lowest walk-forward MSE (ties to the first order in (p, d, q) order)."""
     return arima.best_order(arima_grid_scores(spark, data_dir), ["level", "member"])
 
 
@@ -566,14 +582,23 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_best_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk-forward one-step forecasts of every category, segment and brand
-    series under its own searched order, with that order on each row."""
-    nodes = hierarchy_node_series(spark, data_dir).select("level", "member", "ds", "y")
+    """Walk-forward one-step forecasts of the global series and of every
+    category, segment and brand series under its own searched order, with that
+    order on each row."""
+    nodes = _searched_series(spark, data_dir)
     best = arima_order_search(spark, data_dir)
     preds = arima.backtest_orders(nodes, best, ["level", "member"])
     return preds.join(best.select("level", "member", "p", "d", "q"), ["level", "member"])
 
 
+def hierarchy_arima_forecast(spark: SparkSession, data_dir: str, weeks: int = 50) -> DataFrame:
+    """The next ``weeks`` weeks of the global series and of every category,
+    segment and brand series by its searched order, with an 80% band; written
+    as a table."""
+    best = arima_order_search(spark, data_dir)
+    return publish(arima.forecast_orders(_searched_series(spark, data_dir), best, ["level", "member"], weeks), "hierarchy_forecast")
+
+
 def global_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted value per test week of the global series for
     ARIMA(1,0,0) and the LSTM, in one table for charting and audit."""

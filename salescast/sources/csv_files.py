@@ -1,52 +1,54 @@
 """Headed CSV files on a file system: daily sale extracts in, feature
 tables out and back.
 
-``read_daily_csv`` reads every field as text with Spark's CSV reader (which
-handles quoting), maps missing-value tokens to NULL, finds columns by header
-name and applies the same typing and date rules as the line-table parser.
+Every extract file is read by its own header, so files of one folder may order
+their columns differently, lack some or add others. A line is a row: quoted
+fields may hold commas, but no line ends.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from salescast.functions.cleaning import missing_to_null
 from salescast.functions.dates import parse_day
-from salescast.sources.feed_csv import (DOUBLE_COLUMNS, INT_COLUMNS, LONG_COLUMNS, TEXT_COLUMNS, FeedInputMissing,
-                                        MissingDateColumn, _to_int)
+from salescast.sources import feed_csv
+from salescast.sources.feed_csv import DAILY_COLUMNS, FeedInputMissing, MissingDateColumn
 
 
-def read_daily_csv(spark: SparkSession, path: str, date_col: str = "date") -> DataFrame:
-    """Typed daily rows from headed CSV files under ``path``; rows whose date
-    is missing or does not parse are dropped. A missing path and a file set
-    without the date column raise distinct errors."""
+def read_daily_text(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all headed CSV files under ``path``, typed but for ``date``,
+    which stays as written. Missing-value tokens and columns that a file lacks
+    are null; blank lines are skipped.
+
+    A missing path and a file without a date column raise distinct errors. The
+    header is the first line of the file's first block; it is looked up in one
+    pass that keeps a row for each file, and read again, as data, it goes."""
     try:
-        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-               .option("mode", "PERMISSIVE").csv(path))
+        text = spark.read.option("recursiveFileLookup", True).text(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             raise FeedInputMissing(f"no CSV input at {path}") from exc
         raise
-    cols = [c.lstrip("﻿") for c in raw.columns]
-    raw = raw.toDF(*cols)
-    if date_col not in cols:
-        raise MissingDateColumn(f"CSV input at {path} has no '{date_col}' column")
-
-    def pick(name: str, kind: str | None = None):
-        if name not in cols:
-            return F.lit(None).cast(kind or "string")
-        v = missing_to_null(F.col(name))
-        return v if kind is None else v.try_cast(kind)
-
-    out = [parse_day(missing_to_null(F.col(date_col))).alias("date")]
-    out += [pick(c).alias(c) for c in TEXT_COLUMNS]
-    out += [pick(c, "double").alias(c) for c in DOUBLE_COLUMNS]
-    out += [(_to_int(pick(c), "int") if c in cols else F.lit(None).cast("int")).alias(c) for c in INT_COLUMNS]
-    out += [(_to_int(pick(c), "bigint") if c in cols else F.lit(None).cast("bigint")).alias(c) for c in LONG_COLUMNS]
-    return raw.select(*out).where(F.col("date").isNotNull())
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                        F.regexp_replace("value", "^\ufeff", "").alias("_text"))
+    first = lines.withColumn("place", F.monotonically_increasing_id()).where("block = 0").groupBy("file_name").agg(F.min_by("_text", "place").alias("header"))
+    headers = first.withColumn("names", feed_csv.split_fields(F.col("header")))
+    undated = headers.where(~F.array_contains("names", "date")).select("file_name").limit(1).collect()
+    if undated:
+        raise MissingDateColumn(f"CSV file {undated[0][0]} has no 'date' column")
+    rows = lines.where(F.trim("_text") != "").join(feed_csv.header_positions(headers), "file_name")
+    own_name = feed_csv.pick("date").eqNullSafe("date") & (F.array_join("names", ",") == F.array_join("fields", ","))
+    rows = rows.withColumn("fields", feed_csv.split_fields(F.col("_text"))).where(~own_name)
+    return rows.select(feed_csv.pick("date").alias("date"), *feed_csv.typed_columns()).select(*DAILY_COLUMNS)
+
+
+def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_daily_text`, with dates parsed; rows whose date is missing
+    or does not parse are dropped."""
+    return read_daily_text(spark, path).withColumn("date", parse_day("date")).where(F.col("date").isNotNull())
 
 
 def write_feature_table(df: DataFrame, path: str) -> None:

@@ -74,7 +74,7 @@ def _pos_col(name: str) -> str:
     return f"_pos_{name}"
 
 
-def _pick(name: str) -> Column:
+def pick(name: str) -> Column:
     """The field under header ``name`` (positions are resolved once per
     file on the header side), NULL for a missing-value token."""
     v = F.get(F.col("fields"), F.col(_pos_col(name)))
@@ -88,10 +88,10 @@ def _to_int(text: Column, kind: str) -> Column:
     return F.coalesce(text.try_cast(kind), integral)
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
+def header_positions(names: DataFrame) -> DataFrame:
     """One row per file: its header names and the 0-based field position of
     every daily column (-1 when the header lacks it)."""
-    return headers(lines).select(
+    return names.select(
         "file_name", "names",
         *[(F.array_position(F.col("names"), F.lit(c)) - 1).cast("int").alias(_pos_col(c)) for c in DAILY_COLUMNS])
 
@@ -100,20 +100,25 @@ def fields_table(lines: DataFrame) -> DataFrame:
     """Data lines with their file's header positions and split fields. The
     header table has one small row per file; adaptive execution broadcasts
     it when its measured size allows, leaving the lines where they are."""
-    return data_lines(lines).join(header_positions(lines), "file_name", "left").withColumn(
+    return data_lines(lines).join(header_positions(headers(lines)), "file_name", "left").withColumn(
         "fields", split_fields(F.col("_text")))
 
 
 def typed_rows(fielded: DataFrame) -> DataFrame:
     """Typed columns picked by header name; adds ``date_text`` (the raw
     date field) and ``date`` (parsed, null when it does not parse)."""
-    cols = [F.col("file_name"), F.col("line_no"), _pick("date").alias("date_text")]
-    cols.append(parse_day(_pick("date")).alias("date"))
-    cols += [_pick(c).alias(c) for c in TEXT_COLUMNS]
-    cols += [_pick(c).try_cast("double").alias(c) for c in DOUBLE_COLUMNS]
-    cols += [_to_int(_pick(c), "int").alias(c) for c in INT_COLUMNS]
-    cols += [_to_int(_pick(c), "bigint").alias(c) for c in LONG_COLUMNS]
-    return fielded.select(*cols)
+    date = [pick("date").alias("date_text"), parse_day(pick("date")).alias("date")]
+    return fielded.select("file_name", "line_no", *date, *typed_columns())
+
+
+def typed_columns() -> list[Column]:
+    """Every daily column but the date, from split fields and their positions."""
+    cols = []
+    cols += [pick(c).alias(c) for c in TEXT_COLUMNS]
+    cols += [pick(c).try_cast("double").alias(c) for c in DOUBLE_COLUMNS]
+    cols += [_to_int(pick(c), "int").alias(c) for c in INT_COLUMNS]
+    cols += [_to_int(pick(c), "bigint").alias(c) for c in LONG_COLUMNS]
+    return cols
 
 
 OUTPUT_COLUMNS = ["file_name", "line_no", "date"] + TEXT_COLUMNS + [

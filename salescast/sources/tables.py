@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from salescast.sources.csv_files import read_daily_text
+
 DAILY_SALES_SCHEMA = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("sku", T.StringType()),
@@ -77,7 +79,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at any kind of path that Spark can read."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sale rows: the Parquet table or, where there is none, the
+    headed CSV file or files at ``daily_sales.csv``, which have no ``loaded_at``."""
+    csv = os.path.join(data_dir, "daily_sales.csv")
+    if not exists(spark, table_path(data_dir, "daily_sales")) and exists(spark, csv):
+        return read_daily_text(spark, csv)
     return read_table(spark, data_dir, "daily_sales")
 
 

@@ -58,3 +58,34 @@ def test_global_forecast_with_and_without_regressors(spark, small_dir):
     assert published(spark, "global_additive_accuracy").count() == 1
     none = jobs.global_additive_forecast(spark, small_dir, regressors=[]).toPandas()
     assert (none.regressor_effect == 0).all() and len(none) == len(some)
+
+
+def test_lasso_meets_the_conditions_of_a_minimum():
+    rng = np.random.default_rng(8)
+    for _ in range(50):
+        t = np.linspace(0, 1, 90)[:, None]
+        X = np.maximum(t - np.linspace(0, 0.8, 25), 0)  # hinges next to each other are nearly equal
+        y = X @ (rng.laplace(0, 3, 25) * (rng.random(25) < 0.3)) + rng.normal(0, 0.1, 90)
+        x = additive.lasso(X.T @ X * 100, X.T @ y * 100, 20.0, rng.normal(size=25) * (rng.random(25) < 0.5))
+        pull = X.T @ (y - X @ x) * 100
+        assert np.abs(pull).max() <= 20.0 * (1 + 1e-6)
+        assert np.allclose(pull[x != 0], 20.0 * np.sign(x[x != 0]), rtol=1e-5)
+
+
+def test_cross_validation(spark, small_dir):
+    out = jobs.additive_cross_validation(spark, small_dir).toPandas()
+    series = spark.read.parquet(f"{small_dir}/demand_series.parquet").toPandas().sort_values("ds")
+    whole = {k: g.reset_index(drop=True) for k, g in series.groupby("series_id") if len(g) >= 200 and g.y.notna().all()}
+    want = {(k, g.ds[c - 1], g.ds[c - 1 + i], i) for k, g in whole.items() for c in range(len(g) - 50, 149, -25) for i in range(1, 51)}
+    assert set(zip(out.series_id, out.cutoff, out.ds, out.step, strict=True)) == want and len(out) == len(want)
+    last = jobs.additive_series_forecast(spark, small_dir).toPandas().merge(out[out.groupby("series_id").cutoff.transform("max") == out.cutoff], on=["series_id", "ds"])
+    assert len(last) and np.allclose(last.yhat_x, last.yhat_y)
+    assert published(spark, "additive_cross_validation_accuracy").count() == 50
+
+
+def test_band_holds_four_of_five_held_out_weeks(spark, sf_dir):
+    forecast = jobs.additive_series_forecast(spark, sf_dir)
+    actual = spark.read.parquet(f"{sf_dir}/demand_series.parquet").select("series_id", "ds", "y")
+    ahead = forecast.join(actual, ["series_id", "ds"]).join(forecast.groupBy("series_id").agg(F.max("ds").alias("end")), "series_id").where("ds > date_sub(end, 350)")
+    share = ahead.agg(F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double"))).first()[0]
+    assert 0.75 <= share <= 0.85

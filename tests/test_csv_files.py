@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from salescast.plans import jobs
 from salescast.sources import csv_files, feed_csv
 
 # Made-up extract file for the test, with a quoted comma, tokens and a bad date.
@@ -30,6 +31,34 @@ def test_read_daily_csv(spark, tmp_path):
         csv_files.read_daily_csv(spark, str(tmp_path / "nodate"))
 
 
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    # made-up extracts that order, lack and add columns, one with a byte-order mark and carriage returns
+    folder = tmp_path / "data" / "daily_sales.csv"
+    (folder / "later").mkdir(parents=True)
+    (folder / "a.csv").write_text("date,sku,units_sold,brand\n2024-03-04,A,10,x\n2024-03-05,A,20,x\n", encoding="utf-8")
+    (folder / "b.csv").write_text("\ufeffbrand,note,units_sold,date,sku\r\n\"y, z\",n,30,2024-03-06,B\r\n\r\n", encoding="utf-8", newline="")
+    (folder / "later" / "c.csv").write_text("sku,date\nC,2024-3-7\nC,oops\n", encoding="utf-8")
+    rows = csv_files.read_daily_csv(spark, str(folder)).collect()
+    assert sorted((r.sku, r.date.day, r.units_sold, r.brand) for r in rows if r.sku != "C") == [("A", 4, 10.0, "x"), ("A", 5, 20.0, "x"), ("B", 6, 30.0, "y, z")]
+    assert [(r.date.day, r.units_sold) for r in rows if r.sku == "C"] == [(7, None)]
+    weeks = {r.sku: r for r in jobs.sku_weekly_rollup(spark, str(tmp_path / "data")).collect()}
+    assert set(weeks) == {"A", "B", "C"} and weeks["A"].avg_weekly_sales == 15.0
+    with pytest.raises(Exception, match="malformed date: 'oops'"):
+        jobs.global_weekly_series(spark, str(tmp_path / "data")).collect()
+
+
+def test_only_the_first_block_has_a_header(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("sku,date\n" + "".join(f"S{i},2024-03-04\n" for i in range(20000)), encoding="utf-8")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = csv_files.read_daily_csv(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        assert rows.select("sku").distinct().count() == rows.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
 def test_feature_table_round_trip(spark, tmp_path):
     schema = T.StructType([T.StructField("sku", T.StringType()), T.StructField("date", T.DateType()),
                            T.StructField("price_unit", T.DoubleType()), T.StructField("avg_weekly_sales", T.DoubleType())])
