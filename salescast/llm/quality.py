@@ -1,12 +1,11 @@
 """Quality rules: counts of bad signs, and distance from how a language reads.
 
-A document fails the basic rules when it is very short or repeats itself, and
-longer ones also when symbols take up too much of them. The other rules compare
-it with references for each language that documents are marked with: two
-histograms, of character classes and of common words, whose Jensen-Shannon
-distance to the nearest language must stay under a limit. Texts too short for
-their histograms to mean anything, and texts in a language that no reference
-matches, are not judged by distance.
+A document fails the basic rules when it is very short or repeats itself. The
+other rules compare it with references for each language that documents are
+marked with: two histograms, of character classes and of common words, whose
+Jensen-Shannon distance to the nearest language must stay under a limit. Texts
+too short for their histograms to mean anything are not judged by distance, and
+those in a language that no reference matches not by their words.
 """
 
 from __future__ import annotations
@@ -17,22 +16,22 @@ from pyspark.sql import functions as F
 from salescast.llm.text import characters_of, let, words
 from salescast.session import materialize
 
-#: Character classes besides white space; letters are what is left.
-CLASSES = {"capitals": r"\p{Lu}+", "digits": "[0-9]+", "punctuation": r"[.,;:!?'\"()\-]+", "symbols": "[#*$%&|<>]+", "other": r"[^\p{L}0-9.,;:!?'\"()\-#*$%&|<> \x09-\x0D]+"}
+#: Character classes: symbols, other signs and, as what is left, letters and digits in either case, since headings and tables of numbers are no bad sign.
+SYMBOLS, PLAIN = "[#*$%&|<>]+", r"[\p{L}\p{M}\p{N} \x09-\x0D]+"
 
 #: Fewer words than this fail, and so does a greater percentage of repeated words.
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: Texts with fewer words than this aren't compared with the references. In
-#: longer ones, symbols may be this percentage of the characters, whatever the language.
-MIN_COMPARED, MAX_SYMBOLS_PERCENT = 80, 7
+#: Texts with fewer words than this aren't compared with the references.
+MIN_COMPARED = 80
 #: Common words in a language's reference. A text is in the language if those that it
 #: has at least half as often make up this share of the reference; in related languages
 #: they make up less, even where a long text quotes some of the others.
 COMMON_WORDS, MATCHING_SHARE = 20, 0.6
-#: A distance may reach its limit, and its noise over the root of the number of words.
-#: The limits leave room for what differs between kinds of text however long they are:
-#: manuals and licences lie up to 0.4 from the average of invented prose.
-CLASS_LIMIT, CLASS_NOISE, WORD_LIMIT, WORD_NOISE = 0.5, 1.0, 0.45, 5.5
+#: A distance may reach its limit, and more the fewer words a text has: over the root
+#: of their number, the characters' distance what is typical of the language's documents,
+#: and the words' distance WORD_NOISE. The limits leave room for what differs between
+#: kinds of text however long they are, such as manuals and prose.
+CLASS_LIMIT, WORD_LIMIT, WORD_NOISE = 0.18, 0.45, 5.5
 
 
 def repeated_words(ws: Column) -> Column:
@@ -75,11 +74,12 @@ def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 
 def histograms(text: Column, ws: Column, listed: list[str]) -> tuple[Column, Column]:
-    """Counts of a text's characters by class, its letters last, and of those
+    """Counts of a text's characters by class (symbols, other signs, the rest), and of those
     of its words ``ws`` that are ``listed``, by word. If none are, the text may
     be in capitals, and case is ignored."""
-    rare = F.regexp_replace(text, r"[\p{Ll} \x09-\x0D]+", "")
-    classes = let(rare, lambda r: F.array(*[characters_of(r, p).cast("double") for p in CLASSES.values()], (F.length(F.array_join(ws, "")) - F.length(r)).cast("double")))
+    signs = F.regexp_replace(text, PLAIN, "")
+    letters = F.length(F.array_join(ws, ""))
+    classes = let(signs, lambda r: let(characters_of(r, SYMBOLS), lambda n: F.array(*[c.cast("double") for c in (n, F.length(r) - n, letters - F.length(r))])))
     count = lambda found, w: (F.size(found) - F.size(F.array_remove(found, w))).cast("long")
     among = lambda ws: F.filter(ws, lambda w: w.isin(listed))
     found = let(among(ws), lambda found: F.when(F.size(found) > 0, found).otherwise(among(F.transform(ws, F.lower))))
@@ -100,22 +100,32 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     classes, common = histograms(F.col("text"), F.col("ws"), common_words(docs, text_col, lang_col))
     counts = F.struct(
         F.col(f"row.{lang_col}").alias("lang"), F.size("ws").cast("long").alias("n_words"), F.length(F.array_join("ws", "")).cast("long").alias("word_chars"),
-        characters_of(F.col("text"), CLASSES["symbols"]).cast("long").alias("n_symbols"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("ws")).alias("n_repeat_words"), classes.alias("classes"), common.alias("common"))
     # a generated row keeps later filters from repeating all of this for each column that they use
-    return rows.select("row", F.explode(F.array(counts)).alias("counts")).select("row", "counts.*")
+    return rows.select("row", F.explode(F.array(counts)).alias("counts")).select("row", "counts.*", F.col("counts.classes")[0].cast("long").alias("n_symbols"))
 
 
-def language_references(measured: DataFrame) -> dict[str, tuple[list[str], list[float], list[float]]]:
-    """For each language that documents are marked with, its common words, their
-    shares, and the shares of character classes, over all of these documents."""
-    rows = materialize(measured.filter(F.col("lang").isNotNull()).select("lang", "classes", "common"))
+def language_references(measured: DataFrame) -> dict[str, tuple[list[str], list[float], list[float], float]]:
+    """For each language that documents are marked with: its common words, their
+    shares over all of these documents, the median shares of character classes,
+    which bad documents don't move, and the documents' typical distance from
+    these, times the root of their number of words."""
+    rows = materialize(measured.filter(F.col("lang").isNotNull()).select("lang", "n_words", "classes", "common"))
     share = lambda xs: [x / max(sum(xs), 1.0) for x in xs]
     common = {}
     for r in most_common(rows.select("lang", F.explode("common").alias("word", "weight"))).orderBy("lang", "place").collect():
         common.setdefault(r["lang"], {})[r["word"]] = r["weight"]
-    classes = rows.groupBy("lang").agg(F.array(*[F.sum(F.col("classes")[i]) for i in range(len(CLASSES) + 1)]).alias("classes"))
-    return {r["lang"]: (list(common[r["lang"]]), share(common[r["lang"]].values()), share(r["classes"])) for r in classes.orderBy("lang").collect() if r["lang"] in common}
+    compared = rows.filter(F.col("n_words") >= MIN_COMPARED)
+    every = F.aggregate("classes", F.lit(0.0), lambda a, x: a + x)
+    middle = lambda x: F.percentile_approx(x, 0.5, 10000)
+    classes = {r["lang"]: share(r["shares"]) for r in compared.groupBy("lang").agg(F.array(*[middle(F.col("classes")[i] / every) for i in range(3)]).alias("shares")).collect()}
+    if not classes:
+        return {}
+    known = F.create_map(*[x for lang, shares in classes.items() for x in (F.lit(lang), F.array(*map(F.lit, shares)))])
+    typical = compared.groupBy("lang").agg(middle(distance(F.col("classes"), known[F.col("lang")]) * F.sqrt("n_words")).alias("spread"))
+    spread = {r["lang"]: r["spread"] for r in typical.collect()}
+    return {lang: (list(words), share(words.values()), classes[lang], spread[lang]) for lang, words in sorted(common.items()) if lang in classes}
 
 
 def distance(counts: Column, shares: Column) -> Column:
@@ -126,35 +136,36 @@ def distance(counts: Column, shares: Column) -> Column:
     return let(total, lambda t: F.sqrt(F.greatest(F.aggregate(F.zip_with(counts, shares, lambda c, q: part(c / t, q)), F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0))))
 
 
-def judge(measured: DataFrame, references: dict[str, tuple[list[str], list[float], list[float]]]) -> DataFrame:
+def judge(measured: DataFrame, references: dict[str, tuple[list[str], list[float], list[float], float]]) -> DataFrame:
     """Adds base_failed, class_distance, word_distance and kept.
 
-    A document is compared with the language whose common words it uses most
-    alike, not with the one it is marked with. The sampling noise of a histogram
-    falls with the root of the number of words, and so do the limits. Short
-    texts, failed ones, and those that lack most of that language's common
-    words have null distances and are judged by the other rules alone."""
+    A document's characters are compared with the nearest language's, its words
+    with those of the language whose common words it uses most alike, not with
+    the one it is marked with. The sampling noise of a histogram falls with the
+    root of the number of words, and so do the limits. Short texts and failed
+    ones have null distances, and so have the words of texts that lack most of
+    that language's common words. Without references all distances are null."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed)
     long = ~failed & (F.col("n_words") >= MIN_COMPARED)
     array = lambda xs, kind: F.array(*map(F.lit, xs)).cast(f"array<{kind}>")
-    known = F.array(*[F.struct(array(ws, "string").alias("words"), array(shares, "double").alias("shares"), array(classes, "double").alias("classes"))
-                      for ws, shares, classes in references.values()])
+    known = F.array(*[F.struct(array(ws, "string").alias("words"), array(shares, "double").alias("shares"), array(classes, "double").alias("classes"), F.lit(spread).alias("spread"))
+                      for ws, shares, classes, spread in references.values()])
 
-    def likeness(r: Column) -> Column:
+    def by_words(r: Column) -> Column:
         counts = F.transform(r["words"], lambda w: F.coalesce(F.col("common")[w], F.lit(0)).cast("double"))
         total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
         used = lambda c: let(total(c), lambda t: total(F.zip_with(c, r["shares"], lambda n, q: F.when((n > 0) & (2 * n >= q * t), q).otherwise(0.0))))
-        return let(counts, lambda c: F.struct(distance(c, r["shares"]).alias("distance"), r["classes"].alias("classes"), used(c).alias("share")))
-
-    nothing = F.lit(None).cast("struct<distance:double,classes:array<double>,share:double>")
-    nearest = F.when(long, F.array_min(F.transform(known, likeness))) if references else nothing
-    # generated rows, as in measure(), so that this is computed once
-    rows = rows.select("*", F.explode(F.array(nearest)).alias("nearest"))
-    matches = F.col("nearest.share") >= MATCHING_SHARE
-    distances = F.struct(F.when(matches, distance(F.col("classes"), F.col("nearest.classes"))).alias("class_distance"), F.when(matches, F.col("nearest.distance")).alias("word_distance"))
-    rows = rows.select(*measured.columns, "base_failed", F.explode(F.array(distances)).alias("d")).select(*measured.columns, "base_failed", "d.*")
+        return let(counts, lambda c: F.struct(distance(c, r["shares"]).alias("distance"), used(c).alias("share")))
+
+    by_classes = lambda r: F.struct(distance(F.col("classes"), r["classes"]).alias("distance"), r["spread"].alias("spread"))
+    nearest = lambda kind, found: (F.when(long, F.array_min(F.transform(known, found))) if references else F.lit(None).cast(kind))
+    distances = F.struct(nearest("struct<distance:double,spread:double>", by_classes).alias("classes"), nearest("struct<distance:double,share:double>", by_words).alias("words"))
+    # a generated row, as in measure(), so that this is computed once
+    rows = rows.select("*", F.explode(F.array(distances)).alias("nearest"))
     noise = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
-    strange = (F.col("class_distance") > CLASS_LIMIT + CLASS_NOISE * noise) | (F.col("word_distance") > WORD_LIMIT + WORD_NOISE * noise)
-    symbols = (F.col("n_words") >= MIN_COMPARED) & (100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("word_chars"))
-    return rows.withColumn("kept", ~F.col("base_failed") & ~symbols & ~F.coalesce(strange, F.lit(False)))
+    words_match = F.col("nearest.words.share") >= MATCHING_SHARE
+    rows = rows.select(*measured.columns, "base_failed", F.col("nearest.classes.distance").alias("class_distance"), (CLASS_LIMIT + F.col("nearest.classes.spread") * noise).alias("class_limit"),
+                       F.when(words_match, F.col("nearest.words.distance")).alias("word_distance"))
+    strange = F.coalesce(F.col("class_distance") > F.col("class_limit"), F.lit(False)) | F.coalesce(F.col("word_distance") > WORD_LIMIT + WORD_NOISE * noise, F.lit(False))
+    return rows.withColumn("kept", ~F.col("base_failed") & ~strange)

@@ -267,3 +267,32 @@ def test_segmentations_are_distinct_and_decode(docs, texts):
         chance[tuple(ids)] = np.exp(log_probability)
         found[tuple(ids)] += chance[tuple(ids)] / inclusion / n
     assert abs(sum(found.values()) - 1) < 0.02 and all(abs(found[k] - p) < 0.02 for k, p in chance.items())
+
+
+def test_quality_distances_equal_a_plain_version(spark):
+    import regex
+
+    rows = [(str(i), made_up_language(5 * i + i % 3, 80 + 40 * i), ["en", "it", "xx"][i % 3]) for i in range(15)]
+    rows += [(f"odd {i}", made_up_language(i, 200).replace(" ", sign, 150), None) for i, sign in enumerate([" # ", " — ", " 12 ", " ,, ", " $ "])]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id string, text string, lang string"))
+    references = quality.language_references(measured)
+    found = {r["doc_id"]: r for r in quality.judge(measured, references).select("row.doc_id", "class_distance", "word_distance", "base_failed", "kept").collect()}
+
+    def distance(p, q):
+        p = np.array(p, float) / max(sum(p), 1)
+        half = lambda a: sum(x * np.log2(2 * x / (y + z)) for x, y, z in zip(a, p, q) if x > 0)
+        return np.sqrt(max(half(p) + half(q), 0) / 2)
+
+    for doc_id, text, _ in rows:
+        ws, signs = text.split(), regex.sub(r"[\p{L}\p{M}\p{N}\s]", "", text)
+        symbols = len(regex.findall("[#*$%&|<>]", signs))
+        shares = symbols, len(signs) - symbols, len("".join(ws)) - len(signs)
+        nearest, spread = min((distance(shares, classes), spread) for _, _, classes, spread in references.values())
+        likest = min((distance([ws.count(w) for w in words_], own), sum(q for w, q in zip(words_, own) if ws.count(w) and 2 * ws.count(w) >= q * sum(map(ws.count, words_))))
+                     for words_, own, _, _ in references.values())
+        row = found[doc_id]
+        assert not row["base_failed"] and abs(row["class_distance"] - nearest) < 1e-9
+        assert (row["word_distance"] is None) == (likest[1] < quality.MATCHING_SHARE) and abs((row["word_distance"] or likest[0]) - likest[0]) < 1e-9
+        strange = nearest > quality.CLASS_LIMIT + spread / len(ws) ** 0.5 or (likest[1] >= quality.MATCHING_SHARE and likest[0] > quality.WORD_LIMIT + quality.WORD_NOISE / len(ws) ** 0.5)
+        assert row["kept"] == (not strange)
+    assert {d for d, r in found.items() if not r["kept"]} >= {"odd 0", "odd 4"}
