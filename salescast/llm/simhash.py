@@ -158,11 +158,13 @@ def near_links(values: DataFrame, radius: int = 4) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's fingerprint (16 hexadecimal digits) and component_id,
     the smallest id that links of ``radius`` bits or fewer lead to, its own
-    included. Documents with equal fingerprints are compared once. Ids should
-    be unique and not null; rows that share one share its component."""
+    included. Documents with equal fingerprints are compared once. Rows that
+    share an id are documents of their own; a null id never names a component,
+    unless all of its documents have none."""
     prints = materialize(with_fingerprints(docs, shingle_words, id_col, text_col))
-    values = materialize(prints.groupBy(F.col("fingerprint").alias("value")).agg(F.min("id").alias("node")))
-    joined = components(near_links(values, radius))
-    values = materialize(values.join(joined, "node", "left").select("value", F.coalesce("component", "node").alias("component_id")))
-    out = prints.join(values, F.col("fingerprint") == F.col("value"))
+    values = materialize(prints.groupBy(F.col("fingerprint").alias("value")).agg(F.min("id").alias("least")))
+    joined = components(near_links(values.select(F.col("value").alias("node"), "value"), radius))
+    values = materialize(values.join(joined, F.col("value") == F.col("node"), "left").select("value", "least", F.coalesce("component", "value").alias("component")))
+    ids = values.groupBy("component").agg(F.min("least").alias("component_id"))
+    out = prints.join(values.join(ids, "component"), F.col("fingerprint") == F.col("value"))
     return out.select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
