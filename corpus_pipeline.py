@@ -3,7 +3,8 @@
 Each stage is a function of (spark, docs, sf_dir) that returns what it leaves
 of ``docs``; ``run`` writes its result below the shared folder, and the next
 stage reads it from there. All but the last return the columns they were given.
-Rows with null or empty texts go at the first stage, which they can't pass.
+Rows with null or empty texts go at the first stage, which they can't pass; null
+and repeated ids are kept like any other.
 """
 
 from __future__ import annotations
@@ -24,14 +25,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, that with the
-    smallest id, and one row of those that share it."""
-    groups = simhash.near_duplicates(docs)
-    key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    first = groups.filter(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(key.alias("key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).join(first, "key")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
-    return rows.withColumn("place", place).filter("place = 1").select("row.*")
+    """Keeps one document of each group of near-duplicates. Rows are told apart
+    by a hash of id and text, so null and repeated ids lose nothing."""
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), F.col("text").alias("text"))
+    groups = simhash.near_duplicates(keyed, id_col="key")
+    first = groups.filter("component_id = key").select("key").distinct()
+    place = F.row_number().over(Window.partitionBy("key", "row.doc_id").orderBy("text"))
+    return keyed.join(first, "key").withColumn("place", place).filter("place = 1").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled segmentations of every text, as piece ids."""
+    """Two sampled segmentations of every text, as piece ids. Copies of a
+    document get segmentations of their own."""
     return segmentation.sample_segmentations(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
