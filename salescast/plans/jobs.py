@@ -414,18 +414,11 @@ def strict_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental refresh
 
-def weekly_panel_upsert(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFrame:
-    """Refreshes a stored weekly SKU table from the daily loads in load-day
-    order, merging each step's loads by (sku, week), and returns the stored
-    table after the last load. ``steps`` groups consecutive load days so a
-    long backlog is caught up in a few merges."""
-    daily = tables.daily_sales(spark, data_dir)
-    store = run_dir(spark, "weekly_upsert")
-    days = incremental.load_days(daily)
-    per_step = max(1, -(-len(days) // max(1, steps)))
-    for i in range(0, len(days), per_step):
-        incremental.apply_loads(spark, daily, store, days[i:i + per_step])
-    return incremental.read_store(spark, store)
+def weekly_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes a stored weekly SKU table from the daily loads, merging them by
+    (sku, week), and returns the stored table after the last load. What each
+    load day adds is kept apart, so the table can be read as of any of them."""
+    return incremental.refresh(spark, tables.daily_sales(spark, data_dir), run_dir(spark, "weekly_upsert"))
 
 
 # ---------------------------------------------------------------- recurrent network

@@ -1,25 +1,25 @@
-"""Incremental refresh of a stored weekly SKU table, one daily load at a time.
+"""Incremental refresh of a stored weekly SKU table by daily loads.
 
 A load is the set of daily rows whose ``loaded_at`` falls on one calendar
-day. A step applies one or more pending loads:
+day. However many loads are pending, one run applies them all:
 
-1. The loads' rows are combined into partial aggregates per (sku, week) --
+1. Their rows are combined into partial aggregates per (load day, sku, week) --
    sums and counts, the earliest (day, brand) and per-channel counts -- and
    written as a new slice of the partial-state tables.
-2. The slice is committed by appending its load days to the log. Readers
-   only use committed slices, so a step that stops before its commit leaves
-   nothing behind that counts, and a re-run of an applied load is skipped.
+2. The slice is committed by appending its load days to the log, as one file.
+   Readers only use committed slices, so a run that stops before its commit
+   leaves nothing behind that counts, and a re-run of an applied load is skipped.
 3. The months whose weeks the committed-but-not-yet-rebuilt slices touch
    are recomputed from all committed partial state and appended to the
    stored table as a new numbered version of those months; logging the
    rebuild commits the version. Readers take, per month, the newest
    committed version. A stop between commit and rebuild is repaired by the
-   next step; an unlogged version is never read.
+   next run; an unlogged version is never read.
 
 Every write appends; nothing written earlier is deleted or overwritten.
 
-After each step the stored table equals the rollup of all rows loaded so
-far; applying loads one by one or several per step gives the same table.
+The stored table equals the rollup of all rows loaded so far. Since partial
+state is kept by load day, the table can also be read as it was after any load.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -47,6 +47,8 @@ def _paths(store_dir: str) -> dict[str, str]:
     return {k: os.path.join(store_dir, k) for k in ("table", "partials", "channels", "log")}
 
 
+#: Rows of partial state behind what one task writes of a month.
+MONTH_ROWS = 2_000_000
 LOG_SCHEMA = "slice string, load_day date, event string, version string"
 
 
@@ -67,20 +69,21 @@ def _partials(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
          .withColumn("date", week_ending(F.col("sale_day")))
          .withColumn("load_day", load_day()))
     units, price = nan_to_null("units_sold"), nan_to_null("price_unit")
-    main = r.groupBy("sku", "date").agg(
+    main = r.groupBy("load_day", "sku", "date").agg(
         F.sum(units).alias("units_sum"), F.count(units).alias("units_cnt"),
         F.sum(price).alias("price_sum"), F.count(price).alias("price_cnt"),
         F.sum("delivered_qty").alias("delivered_sum"),
         F.min(F.when(F.col("brand").isNotNull(), F.struct(F.col("sale_day").alias("day"), F.col("brand")))).alias("first_brand"))
     channels = (r.where(F.col("channel").isNotNull())
-                .groupBy("sku", "date", "channel").agg(F.count(F.lit(1)).alias("cnt")))
+                .groupBy("load_day", "sku", "date", "channel").agg(F.count(F.lit(1)).alias("cnt")))
     return main, channels
 
 
-def _rebuild(spark: SparkSession, paths: dict[str, str], slices: list[str], months: list) -> DataFrame:
+def _rebuild(spark: SparkSession, paths: dict[str, str], slices: list[str], wanted: Column) -> DataFrame:
+    """The weekly table from the committed partial state that is ``wanted``."""
     def committed(path: str) -> DataFrame:
         return (spark.read.parquet(path).where(F.col("slice").isin(slices))
-                .withColumn("week_month", F.trunc("date", "month")).where(F.col("week_month").isin(months)))
+                .withColumn("week_month", F.trunc("date", "month")).where(wanted))
     main, chan = committed(paths["partials"]), committed(paths["channels"])
     m = main.groupBy("week_month", "sku", "date").agg(
         F.when(F.sum("units_cnt") > 0, F.sum("units_sum") / F.sum("units_cnt")).alias("avg_weekly_sales"),
@@ -95,13 +98,13 @@ def _rebuild(spark: SparkSession, paths: dict[str, str], slices: list[str], mont
 
 
 def _append_log(spark: SparkSession, paths: dict[str, str], rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(paths["log"])
+    # one file, so all of the rows count or none
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(paths["log"])
 
 
 def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: list) -> list:
-    """Applies, as one step, the loads of ``days`` that are not applied
-    yet, and finishes any earlier step that stopped before its rebuild.
-    Returns the days applied."""
+    """Applies the loads of ``days`` that are not applied yet, and finishes any
+    earlier run that stopped before its rebuild. Returns the days applied."""
     paths = _paths(store_dir)
     log = _log(spark, store_dir).collect()
     done = {r.load_day for r in log if r.event == "committed"}
@@ -109,7 +112,7 @@ def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: lis
     if todo:
         slice_id = f"{todo[0]}_{todo[-1]}_{uuid.uuid4().hex[:8]}"
         # range bounds on the raw timestamp reach the Parquet reader, so row
-        # groups outside the step's days are skipped
+        # groups outside these days are skipped
         # (zone-less literals, like the column, so no session time zone
         # can shift the bounds)
         lo = F.lit(f"{todo[0].isoformat()} 00:00:00").cast("timestamp_ntz")
@@ -130,8 +133,10 @@ def apply_loads(spark: SparkSession, daily: DataFrame, store_dir: str, days: lis
         versions = {r.version for r in log if r.event == "rebuilt"}
         version = f"{len(versions) + 1:010d}-{uuid.uuid4().hex[:8]}"
         if months:
-            fresh = _rebuild(spark, paths, committed, months).withColumn("version", F.lit(version))
-            (fresh.repartition("week_month").write.mode("append")
+            fresh = _rebuild(spark, paths, committed, F.col("week_month").isin(months)).withColumn("version", F.lit(version))
+            # a month is written by as many tasks as its share of the rows asks for
+            parts = 1 + spark.read.parquet(paths["partials"]).count() // (len(months) * MONTH_ROWS)
+            (fresh.repartition("week_month", F.pmod(F.hash("sku"), F.lit(parts))).write.mode("append")
              .partitionBy("week_month", "version").parquet(paths["table"]))
         _append_log(spark, paths, [(s, None, "rebuilt", version) for s in stale])
     return todo
@@ -143,19 +148,20 @@ def load_days(daily: DataFrame) -> list:
     return [r[0] for r in daily.select(load_day().alias("d")).distinct().orderBy("d").collect()]
 
 
-def refresh(spark: SparkSession, daily: DataFrame, store_dir: str, days_per_step: int = 1) -> DataFrame:
-    """Applies every pending load in day order, ``days_per_step`` loads per
-    step, and returns the stored table."""
-    days = load_days(daily)
-    for i in range(0, len(days), days_per_step):
-        apply_loads(spark, daily, store_dir, days[i:i + days_per_step])
+def refresh(spark: SparkSession, daily: DataFrame, store_dir: str) -> DataFrame:
+    """Applies every pending load and returns the stored table."""
+    apply_loads(spark, daily, store_dir, load_days(daily))
     return read_store(spark, store_dir)
 
 
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored table: per month of weeks, the rows of its newest
-    committed version."""
-    committed = sorted({r.version for r in _log(spark, store_dir).collect() if r.event == "rebuilt" and r.version})
-    table = spark.read.parquet(_paths(store_dir)["table"]).where(F.col("version").isin(committed))
+def read_store(spark: SparkSession, store_dir: str, after: dt.date | None = None) -> DataFrame:
+    """The stored table: per month of weeks, the rows of its newest committed
+    version. With ``after``, the table as it was after that day's load."""
+    log, paths = _log(spark, store_dir).collect(), _paths(store_dir)
+    if after is not None:
+        committed = sorted({r.slice for r in log if r.event == "committed"})
+        return _rebuild(spark, paths, committed, F.col("load_day") <= F.lit(after)).select(*STORE_COLUMNS)
+    versions = sorted({r.version for r in log if r.event == "rebuilt" and r.version})
+    table = spark.read.parquet(paths["table"]).where(F.col("version").isin(versions))
     newest = table.groupBy("week_month").agg(F.max("version").alias("version"))
     return table.join(newest, ["week_month", "version"]).select(*STORE_COLUMNS)
