@@ -185,6 +185,52 @@ def fit_feature_state(rows: DataFrame, threshold: float = 0.8, columns: list[str
     return indicators.unionByName(plain).withColumn("column", column).select(*STATE_SCHEMA.names)
 
 
+def level_correlations(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``(a, b, r)``, positions in a fitted state and their correlation, for all
+    pairs of features but levels that never occur together, whose correlation
+    follows from their shares. Constant features are left out."""
+    names = {r.feature: r.position for r in state.where("source_col IS NULL").select("feature", "position").collect()}
+    columns = [r[0] for r in state.where("source_col IS NOT NULL").select("source_col").distinct().collect()]
+    varying = materialize(state.where("scale > 0").select("position", "source_col", "level", "mean", "scale"))
+    numbers = {r.position: r for r in varying.where("source_col IS NULL").collect()}
+    numerics = {name: numbers[place] for name, place in names.items() if place in numbers}
+    sums = [F.sum((F.col(c).cast("double") - r.mean) / r.scale).alias(f"sum{r.position}") for c, r in numerics.items()]
+    combinations = materialize(rows.groupBy(*[F.col(c).cast("string").alias(c) for c in columns]).agg(F.count(F.lit(1)).alias("rows"), *sums))
+    total = combinations.agg(F.sum("rows")).first()[0] or 1
+    levels = varying.where("level IS NOT NULL")
+
+    node = lambda c: F.struct(F.lit(c).alias("source_col"), F.col(c).alias("level"))
+    pairs = F.array(*[F.struct(node(c).alias("one"), node(d).alias("other")) for i, c in enumerate(columns) for d in columns[i + 1:]])
+    both = combinations.select(F.explode(pairs).alias("p"), "rows").groupBy("p.one", "p.other").agg((F.sum("rows") / total).alias("both"))
+    for side in ("one", "other"):
+        of = levels.select(F.struct("source_col", "level").alias(side), F.struct("position", "mean", "scale").alias(f"{side}_state"))
+        both = both.join(of, side)
+    one, other = F.col("one_state"), F.col("other_state")
+    together = both.select(one["position"].alias("x"), other["position"].alias("y"), ((F.col("both") - one["mean"] * other["mean"]) / (one["scale"] * other["scale"])).alias("r"))
+
+    each = F.explode(F.array(*[node(c) for c in columns])).alias("node")
+    by_number = F.explode(F.array(*[F.struct(F.lit(p).alias("y"), F.col(f"sum{p}").alias("sum")) for p in numbers])).alias("n")
+    with_numbers = combinations.select(each, *[f"sum{p}" for p in numbers]).select("node.*", by_number).groupBy("source_col", "level", "n.y").agg(F.sum("n.sum").alias("sum"))
+    with_numbers = with_numbers.join(levels, ["source_col", "level"]).select(F.col("position").alias("x"), "y", (F.col("sum") / total / F.col("scale")).alias("r"))
+
+    matrix = correlation_matrix(rows, list(numerics), list(numerics)) if len(numerics) > 1 else []
+    places = [r.position for r in numerics.values()]
+    among = [(places[i], places[j], r) for i, row in enumerate(matrix) for j, r in enumerate(row) if i < j]
+    found = together.unionByName(with_numbers).unionByName(rows.sparkSession.createDataFrame(among, "x int, y int, r double"))
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "r")
+
+
+def feature_correlation_matrix(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``(feature_a, feature_b, r)`` for every pair of a fitted state's features,
+    kept or not, the one with the lower position first; NaN beside a constant."""
+    side = lambda s: state.select(F.col("position").alias(s), F.col("feature").alias(f"feature_{s}"), F.col("mean").alias(f"mean_{s}"), F.col("scale").alias(f"scale_{s}"))
+    later = side("b").where("b > 1").withColumn("a", F.explode(F.sequence(F.lit(1), F.col("b") - 1)))
+    apart = F.when((F.col("scale_a") > 0) & (F.col("scale_b") > 0), -F.col("mean_a") * F.col("mean_b") / (F.col("scale_a") * F.col("scale_b"))).otherwise(F.lit(float("nan")))
+    pairs = later.join(side("a"), "a").join(level_correlations(rows, state), ["a", "b"], "left")
+    r = F.coalesce("r", apart)
+    return pairs.select("feature_a", "feature_b", F.when(F.isnan(r), r).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
+
+
 def scaled_features(rows: DataFrame, state: DataFrame, keys: list[str], target: str = "avg_weekly_sales") -> DataFrame:
     """``(keys..., features, target)``: the values of all kept features by
     position as one array, scaled as (x - mean) / scale, 0 where scale is 0. A

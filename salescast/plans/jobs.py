@@ -266,6 +266,13 @@ def numeric_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.numeric_correlation_matrix(materialized_modelling_rows(spark, data_dir))
 
 
+def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of encoded features, indicators
+    included: the table behind a heat map and the pruning."""
+    rows = materialized_modelling_rows(spark, data_dir)
+    return encoding.feature_correlation_matrix(rows, materialize(encoding.fit_feature_state(rows)))
+
+
 def correlated_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encoded features survive pruning at |r| > 0.8 against every earlier feature."""
     state = encoding.fit_feature_state(materialized_modelling_rows(spark, data_dir))

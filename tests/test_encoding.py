@@ -35,6 +35,24 @@ def test_pruning_agrees_with_the_whole_matrix(spark):
     assert np.allclose([r.features for r in arrays], ((values - values.mean(0)) / values.std(0))[:, kept])
 
 
+def test_correlations_of_all_features(spark):
+    rng = np.random.default_rng(4)
+    rows = [(str(rng.choice(list("pqr"))), None if i % 9 == 0 else str(rng.choice(["u", "v"])), "same", rng.normal(), float(i % 7), 2.0) for i in range(200)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, x double, y double, z double")
+    state = encoding.fit_feature_state(df, columns=["a", "b", "c"], numerics=["x", "y", "z"])
+    features = sorted(state.collect())
+    values = np.array([[float(r["abc".index(s.source_col)] == s.level) if s.level else r["abcxyz".index(s.feature)] for s in features] for r in rows])
+    with np.errstate(invalid="ignore"):
+        want = np.corrcoef(values.T)
+    got = {(r.feature_a, r.feature_b): r.r for r in encoding.feature_correlation_matrix(df, state).collect()}
+    names = [s.feature for s in features]
+    pairs = [(i, j) for j in range(len(names)) for i in range(j)]
+    assert set(got) == {(names[i], names[j]) for i, j in pairs}
+    assert np.allclose([got[names[i], names[j]] for i, j in pairs], [want[i, j] for i, j in pairs], equal_nan=True)
+    stored = encoding.level_correlations(df, state)
+    assert stored.count() < len(pairs) and stored.where("a >= b").count() == 0
+
+
 def test_many_levels(spark):
     df = spark.range(10_000).selectExpr("concat('b', id % 5000) brand", "if(id % 2 = 0, 'x', 'y') season", "cast(id as double) price_unit")
     state = encoding.fit_feature_state(df, columns=["brand", "season"], numerics=["price_unit"])
