@@ -89,3 +89,14 @@ def test_band_holds_four_of_five_held_out_weeks(spark, sf_dir):
     ahead = forecast.join(actual, ["series_id", "ds"]).join(forecast.groupBy("series_id").agg(F.max("ds").alias("end")), "series_id").where("ds > date_sub(end, 350)")
     share = ahead.agg(F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double"))).first()[0]
     assert 0.75 <= share <= 0.85
+
+
+def test_accuracy_pairs_forecasts_and_actuals_by_date(spark, small_dir):
+    got = {r.series_id: r for r in jobs.additive_forecast_accuracy(spark, small_dir).collect()}
+    series = spark.read.parquet(f"{small_dir}/demand_series.parquet").toPandas().sort_values("ds")
+    forecast = jobs.additive_series_forecast(spark, small_dir).toPandas().set_index(["series_id", "ds"]).yhat
+    held_out = series.groupby("series_id").tail(50).set_index(["series_id", "ds"]).y
+    both = held_out.to_frame().join(forecast, how="inner").reset_index()
+    assert set(got) == set(both.series_id)
+    for k, g in both.groupby("series_id"):
+        assert got[k].n == len(g) and np.isclose(got[k].mae, (g.y - g.yhat).abs().mean()) and np.isclose(got[k].mse, ((g.y - g.yhat) ** 2).mean())

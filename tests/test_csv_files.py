@@ -67,3 +67,14 @@ def test_feature_table_round_trip(spark, tmp_path):
     csv_files.write_feature_table(df, path)
     back = csv_files.read_feature_table(spark, path, schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_feature_pipeline_writes_scaled_features_as_csv(spark, small_dir):
+    table = jobs.feature_pipeline(spark, small_dir).toPandas()
+    state = jobs.feature_state(spark, small_dir).where("kept").toPandas()
+    assert set(table.columns) == {"sku", "date", "avg_weekly_sales", *state.column}
+    varying = state[state.scale > 0].column
+    assert (table[varying].mean().abs() < 1e-6).all() and ((table[varying].std(ddof=0) - 1).abs() < 1e-6).all()
+    rows = jobs.modelling_rows(spark, small_dir).select("sku", "date", "avg_weekly_sales").toPandas()
+    both = table.merge(rows, on=["sku", "date"])
+    assert len(both) == len(rows) == len(table) and (both.avg_weekly_sales_x - both.avg_weekly_sales_y).abs().max() < 1e-9
