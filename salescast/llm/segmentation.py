@@ -7,8 +7,10 @@ ever smaller sets, a set's highest value is drawn first and handed to one of its
 parts, and the other parts get lower values. A best-first search over these
 sets yields distinct segmentations, drawn without replacement.
 
-No piece reaches over the beginning of a word or a line end, so the lattice is
-built once for each distinct word that a task meets, until it grows too large.
+No piece reaches over the beginning of a word or a line end, nor in most
+vocabularies from Latin letters to other characters, so the lattice is built
+once for each distinct stretch between these that a task meets, until it grows
+too large.
 """
 
 from __future__ import annotations
@@ -28,7 +30,11 @@ from salescast.llm.letters import portions
 from salescast.session import ship_package
 
 SPACE = "▁"
-_UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Stretches of text that pieces stay within, if none of them joins Latin letters to others, and in any case.
+_NARROW = re.compile(f"\n|{SPACE}*[{_LATIN}]+|{SPACE}*[^{_LATIN}{SPACE}\n]+|{SPACE}+")
+_WIDE = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+_JOINED = re.compile(f"[{_LATIN}][^{_LATIN}]|[^{_LATIN}{SPACE}][{_LATIN}]")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Hashes, ids and log-probabilities of no pieces.
 _NONE = np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1)
@@ -57,12 +63,14 @@ def _uniform(seed: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """Pieces by length: sorted hashes with ids and log-probabilities; and the
-    id of each byte, which writes what no piece can."""
+    """Pieces by length: sorted hashes with ids and log-probabilities; the id of
+    each byte, which writes what no piece can; and the stretches of text that
+    pieces stay within."""
 
     pieces: list[str]
     lengths: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     bytes: np.ndarray
+    units: re.Pattern[str]
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -84,7 +92,7 @@ class Vocabulary:
                 hashes = (hashes + codes) * _GOLDEN
             order = np.argsort(hashes)
             lengths[n] = hashes[order], np.array([i for _, i in own], np.int32)[order], np.log(weight / weight.sum())[[k for k, _ in own]][order]
-        return cls(pieces, lengths, of_byte)
+        return cls(pieces, lengths, of_byte, _WIDE if any(_JOINED.search(pieces[i]) for i in plain) else _NARROW)
 
     def written(self) -> list[bytes]:
         """What each piece writes, in UTF-8."""
@@ -140,6 +148,7 @@ class Lattice:
         self.first = self.unit_end = self.start = self.end = np.empty(0, np.int32)
         self.edges, self.piece, self.last = np.zeros(1, np.int32), np.empty(0, np.int32), np.empty(0, bool)
         self.log_share = self.until = np.empty(0)
+        self.room: dict[str, np.ndarray] = {}
 
     def grow(self) -> None:
         units = list(islice(self.known, len(self.first), None))
@@ -155,7 +164,7 @@ class Lattice:
         start = np.repeat(np.arange(len(codes)), number)
         end, piece, value = np.empty_like(start), np.empty(len(start), np.int32), np.empty(len(start))
         free = edges[:-1].copy()
-        for at, length, ids, weight in found:
+        for at, length, ids, weight in reversed(found):  # long pieces are likely, so they are tried first
             slot = free[at]
             end[slot], piece[slot], value[slot] = at + length, ids, weight
             free[at] += 1
@@ -180,8 +189,18 @@ class Lattice:
             "piece": piece, "log_share": log_share, "until": until, "last": np.append(start[1:] != start[:-1], True),
         }
         for name, values in added.items():
-            own = getattr(self, name)
-            setattr(self, name, np.concatenate((own, values.astype(own.dtype, copy=False))))
+            self._append(name, values)
+
+    def _append(self, name: str, values: np.ndarray) -> None:
+        """Adds to an array that has room to spare, so most calls copy only what is new."""
+        used = len(getattr(self, name))
+        room, size = self.room.get(name, getattr(self, name)), used + len(values)
+        if size > len(room):
+            wider = np.empty(size + size // 2, room.dtype)
+            wider[:used] = room[:used]
+            self.room[name] = room = wider
+        room[used:size] = values
+        setattr(self, name, room[:size])
 
     def draw(self, at: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """An edge from each place, by its share."""
@@ -276,7 +295,7 @@ def _search(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], seed:
 def segment(texts: list[str | None], seeds: list[int], lattice: Lattice, count: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(text, sample, piece ids, log-probability, inclusion score) of ``count``
     distinct segmentations of each text, or all if there are fewer."""
-    words = (_UNITS.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) if t else [] for t in texts)
+    words = (lattice.vocabulary.units.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) if t else [] for t in texts)
     units = [np.fromiter(map(lattice.known.__getitem__, found), np.int64, len(found)) for found in words]
     lattice.grow()
     size = np.fromiter(map(len, units), np.int64, len(units))
@@ -324,20 +343,24 @@ def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2, decod
     ``decoded`` also ``text``, what each one's piece ids decode to.
 
     ``inclusion`` is the chance that a segmentation is among the sample, given
-    the value of the first one left out. The draws depend on the id alone, so
-    reruns agree, and rows with equal id and text get equal segmentations. Null
-    and empty texts have one, without pieces. The model is read on the driver."""
+    the value of the first one left out. The draws depend on the id, and of rows
+    with equal id that follow each other, such as copies of a document, on their
+    place among these, so reruns agree and copies vary. Null and empty texts have one, without pieces. The model is read on the driver."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
     fields = {id_col: pa.int64(), "sample": pa.int32(), "ids": pa.list_(pa.int32()), "log_probability": pa.float64(), "inclusion": pa.float64()}
     fields |= {"text": pa.string()} if decoded else {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, written = Lattice(shared.value), shared.value.written()
+        lattice, written, last, copy = Lattice(shared.value), shared.value.written(), None, 0
         for keys, texts in portions(batches, PORTION):
+            seeds = []
+            for key in keys:
+                last, copy = key, copy + 1 if key == last else 0
+                seeds.append((key or 0) + copy * 0x9E3779B97F4A7C15)
             if len(lattice.unit_end) > LATTICE:
                 lattice = Lattice(shared.value)
-            text, sample, ids, chance, inclusion = zip(*segment(texts, [k or 0 for k in keys], lattice, count), strict=True)
+            text, sample, ids, chance, inclusion = zip(*segment(texts, seeds, lattice, count), strict=True)
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
             columns = [[keys[t] for t in text], sample, lists, chance, inclusion]
