@@ -68,16 +68,17 @@ def test_extracts_give_the_panel_of_their_rows(spark, small_dir, tmp_path):
     assert_same(spark_rows(jobs.extract_weekly_panel(spark, folder)), spark_rows(jobs.weekly_panel_build(spark, folder)))
 
 
-def test_models_from_the_saved_table(spark):
+def test_models_from_the_saved_table(spark, tmp_path):
     rows = spark.range(600).select(
         F.concat(F.lit("s"), F.col("id") % 20).alias("sku"), F.date_add(F.lit("2024-01-07").cast("date"), (7 * F.floor(F.col("id") / 20)).cast("int")).alias("date"),
         F.array((F.col("id") % 7).cast("double"), F.lit(0.0), (F.col("id") % 3).cast("double")).alias("features"),
         (5.0 * (F.col("id") % 7) + F.col("id") % 3).alias("avg_weekly_sales"))
-    models, test = feature_jobs.train_saved(rows, ["lin_reg", "rf_reg"])
-    assert test.count() == 120
+    names = spark.createDataFrame([(9, "c"), (2, "a"), (5, "b")], "position int, feature string")
+    saved = feature_jobs.train_saved(rows, names, ["lin_reg", "rf_reg"], str(tmp_path))
+    models, (_, test) = {name: m.load() for name, m in saved.items()}, feature_jobs.split_saved(rows)
+    assert test.count() == 120 and saved["rf_reg"].state().count() == 3
     found = regression.predict(models["lin_reg"], regression.with_vectors(test), ["sku", "date"]).collect()
     assert all(np.isclose(r.prediction, r.avg_weekly_sales, atol=1e-6) for r in found)
-    names = spark.createDataFrame([(9, "c"), (2, "a"), (5, "b")], "position int, feature string")
     shares = {r.feature: r for r in regression.importances(models["rf_reg"].stages[-1], names).collect()}
     assert [shares[k]["rank"] for k in "abc"] == [1, 3, 2] and shares["b"].importance == 0.0
     assert np.isclose(sum(r.importance for r in shares.values()), 1.0)
