@@ -6,6 +6,7 @@ from salescast.operators import series, weekly
 from salescast.sources import feed_csv, tables
 from salescast.streaming import feed_stream, weekly_stream
 from tests.compare import assert_same, spark_rows
+from tests.helpers import daily_range
 
 
 def _stage_daily(spark, small_dir, dest, n=4):
@@ -48,6 +49,14 @@ def test_global_series_stream_matches_batch(spark, small_dir, tmp_path):
     assert len(staged) == 4
 
 
+def test_global_series_stream_writes_one_file_a_week(spark, tmp_path):
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    daily_range(spark).repartition(2).write.parquet(src)
+    weekly_stream.start_global_series(spark, src, table, str(tmp_path / "ck")).awaitTermination()
+    weeks = [files for _, _, names in os.walk(table + "_sku_weeks") if (files := [n for n in names if n.endswith(".parquet")])]
+    assert len(weeks) == 100 and all(len(files) == 1 for files in weeks)
+
+
 def test_feed_stream_each_line_once_across_restarts(spark, small_dir, tmp_path):
     lines = tables.feed_lines(spark, small_dir)
     src = str(tmp_path / "src")
