@@ -38,7 +38,8 @@ def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir:
         return batch_log.latest(batch_log.read_log(spark, folder, FEED_LINES_SCHEMA), KEYS)
 
     def one_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # one large file is a single task to read; its lines are typed by all cores
+        batch = batch.repartition(spark.sparkContext.defaultParallelism, "file_name", "line_no").persist()
         try:
             brought = batch.where("line_no = 1")
             batch_log.write_batch(brought, headers_dir, batch_id)

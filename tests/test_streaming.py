@@ -93,3 +93,13 @@ def test_feed_stream_waits_for_a_late_header(spark, tmp_path):
         feed_stream.start(spark, src, table, ck).awaitTermination()
         seen.append(sorted((r.sku, r.units_sold) for r in feed_stream.read_table(spark, table).collect()))
     assert seen == [[], [], [("A", 5.0), ("B", 6.0)]]
+
+
+def test_feed_stream_spreads_the_lines_of_one_file(spark, tmp_path):
+    src, table, ck = (str(tmp_path / n) for n in ("src", "table", "ck"))
+    line = "CASE id WHEN 1 THEN 'date,sku,units_sold' ELSE concat('2024-03-04,S', id, ',5') END AS line"
+    spark.range(1, 1001, numPartitions=1).selectExpr("'f.csv' AS file_name", "id AS line_no", line).write.parquet(src)
+    feed_stream.start(spark, src, table, ck).awaitTermination()
+    daily = spark.read.parquet(os.path.join(table, "daily"))
+    per_file = [r[0] for r in daily.groupBy(F.input_file_name()).count().select("count").collect()]
+    assert sum(per_file) == 999 and len(per_file) > 1 and max(per_file) < 600
