@@ -69,6 +69,16 @@ def test_feature_table_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_feature_table_is_compressed_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FEATURE_FILE_ROWS", 400)
+    df = spark.range(0, 1000, numPartitions=1).selectExpr("id", "-0.12345678901234567D AS a", "-0.9876543210987654D AS b")
+    path = tmp_path / "features"
+    csv_files.write_feature_table(df, str(path))
+    files = [f for f in path.iterdir() if f.name.startswith("part-")]
+    assert len(files) == 3 and sum(f.stat().st_size for f in files) < 10_000
+    assert sorted(csv_files.read_feature_table(spark, str(path), df.schema).collect()) == df.collect()
+
+
 def test_feature_pipeline_writes_scaled_features_as_csv(spark, small_dir):
     table = jobs.feature_pipeline(spark, small_dir).toPandas()
     state = jobs.feature_state(spark, small_dir).where("kept").toPandas()
