@@ -103,3 +103,17 @@ def test_feed_stream_spreads_the_lines_of_one_file(spark, tmp_path):
     daily = spark.read.parquet(os.path.join(table, "daily"))
     per_file = [r[0] for r in daily.groupBy(F.input_file_name()).count().select("count").collect()]
     assert sum(per_file) == 999 and len(per_file) > 1 and max(per_file) < 600
+
+
+def test_a_stream_gets_no_more_state_partitions_than_it_can_use(spark, tmp_path):
+    daily_range(spark, 200).write.parquet(str(tmp_path / "in"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        q = weekly_stream.start_rollup(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ck"))
+        q.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    cores = spark.sparkContext.defaultParallelism
+    assert q.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == max(24, 2 * cores)
